@@ -50,3 +50,25 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of ``job`` under the shared folder."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/sitefit/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and read it back.
+
+    This cuts the lineage (a lost executor recomputes from the written files, not from the
+    start) and makes every later reader share one evaluation of expensive Python steps.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
+
+    CPU-heavy Python stages (HTML parsing) on a small or single-row-group input would
+    otherwise run in one task; an input that already has enough partitions is left as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
