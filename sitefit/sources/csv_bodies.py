@@ -116,7 +116,7 @@ def records(tokenized: DataFrame, columns=config.ROSTER_COLUMNS,
     Short records are padded with nulls.
     """
     ok = tokenized.where(F.col("reason").isNull())
-    rec = ok.select("path", "kind", "file_id", "keys", "targets",
+    rec = ok.select("path", "kind", "file_id", "arrived_at", "keys", "targets",
                     F.posexplode("records").alias("__i", "__cells"))
     rec = rec.withColumn("cells", _null_tokens(F.col("__cells"), tokens))
     # arrays_zip pads the shorter arrays with nulls, which pads short records.
@@ -132,6 +132,6 @@ def records(tokenized: DataFrame, columns=config.ROSTER_COLUMNS,
     cols["extra"] = F.map_from_entries(F.transform(
         extra_entries, lambda x: F.struct(x["k"].alias("key"), x["v"].alias("value"))))
     return rec.withColumns(cols).select(
-        "path", "kind", "file_id", (F.col("__i") + 1).cast("long").alias("pos"),
+        "path", "kind", "file_id", "arrived_at", (F.col("__i") + 1).cast("long").alias("pos"),
         *columns, "extra", "keys", "cells",
     )
