@@ -30,7 +30,7 @@ def write_chunks(folder, table, chunks, start=0):
 @pytest.fixture()
 def stream_root(spark, root):
     """A scratch folder of tables: master copied, streamed tables filled in by each test."""
-    base = new_work_dir(spark, "stream-test").removeprefix("\ufeff")
+    base = new_work_dir(spark, "stream-test").removeprefix("file:")
     os.makedirs(base)
     pq.write_table(pq.read_table(f"{root}/master_entries.parquet"),
                    f"{base}/master_entries.parquet")
