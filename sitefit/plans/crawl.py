@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sitefit import config
 from sitefit.config import CrawlConfig
 from sitefit.operators import crawl as C
+from sitefit.operators import waves as W
 from sitefit.sources.tables import materialize, new_work_dir, read_table
 
 
@@ -205,3 +206,10 @@ SELECT {_HOST_SQL} AS host, count(*) AS n_fetches, count(DISTINCT url) AS n_urls
        max(fetched_at) AS last_fetch
 FROM p GROUP BY 1
 """
+
+
+def crawl_in_waves(spark: SparkSession, root: str, max_waves: int = 10) -> DataFrame:
+    """The sub-page crawl run in waves, each URL fetched at most once; equals the one-shot choice."""
+    crawl = Crawl.from_root(spark, root)
+    fetcher = W.LogFetcher(crawl.current, crawl.cfg)
+    return W.crawl_in_waves(crawl.relevant, fetcher, f"{crawl.work}/waves", max_waves)

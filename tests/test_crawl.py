@@ -168,3 +168,12 @@ def test_resolve_link_examples():
     assert resolve_link(base, "http://[bad") is None
     r = resolve_link(base, "https://User@Host.Example:8080/A/B.PDF#frag")
     assert r["authority"] == "User@Host.Example:8080" and r["path"] == "/A/B.PDF"
+
+
+def test_waves_equal_one_shot_selection(spark, root, odd_root):
+    for r in (root, odd_root):
+        waves = CP.crawl_in_waves(spark, r)
+        got = rows_of(waves.select("url", "slot", "pos", "target"))
+        want = rows_of(CP.top_links_per_page(spark, r).select("url", "slot", "pos", "target"))
+        assert got == want
+        assert all(w >= 2 for (w,) in waves.select("wave").collect())
