@@ -93,3 +93,22 @@ def enrich_pending(spark: SparkSession, root: str, backend=None, table: str | No
     new_master = versions.read_version(spark, table, version)
     status = resolved.select(F.col("row_id").alias("__rid"), "status")
     return new_master.join(status, new_master["row_id"] == status["__rid"], "left").drop("__rid")
+
+
+def _labelled_pages(crawl: Crawl) -> DataFrame:
+    """Master rows with their home page's clean text, for rows whose fetch was usable."""
+    pages = crawl.home.select(F.col("url").alias("__url"), "text")
+    return crawl.master.join(pages, crawl.master["url"] == pages["__url"])
+
+
+def classify_fit_local(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the fit label of crawlable pending rows from their home page, trained on
+    the rows that already have a final label."""
+    from sitefit.operators import classify as K
+
+    crawl = Crawl.from_root(spark, root)
+    rows = _labelled_pages(crawl)
+    training = rows.where(F.col("label").isin(list(config.FIT_LABELS))).select("text", "label")
+    model = K.train(training)
+    targets = rows.where(TX.is_pending("label") & TX.is_crawlable("url")).select("row_id", "text")
+    return K.predict(model, targets, ["row_id"])
