@@ -1,8 +1,9 @@
 """Parser-grade HTML extraction and URL resolution, as Arrow-batched pandas UDFs.
 
-Spark has no HTML parser or RFC 3986 resolver, so these two steps run in Python: one pass
-of the standard library's ``html.parser`` per page, and ``urllib.parse`` per link. Both are
-small per-row helpers; filtering, ranking, joins and assembly stay in native Spark.
+Spark has no HTML parser or RFC 3986 resolver, so these two steps run in Python, together,
+in one pass per page: the standard library's ``html.parser`` for the page and
+``urllib.parse`` for its links. They are small per-row helpers; filtering, ranking, joins
+and assembly stay in native Spark.
 
 ``page_parts`` returns, per page:
 
@@ -11,7 +12,8 @@ small per-row helpers; filtering, ranking, joins and assembly stay in native Spa
   included). Entities are decoded and the title is kept. Whitespace normalization is a
   native expression applied afterwards (``functions.text.normalize_whitespace``).
 * ``links``: every ``a`` element with an ``href`` outside the removed elements, in document
-  order, with the decoded ``href`` and the raw concatenation of the anchor's text nodes.
+  order, with the decoded ``href``, the raw concatenation of the anchor's text nodes, and
+  the target resolved against the page's own URL (with its authority and path).
 
 Elements nest as written: an end tag closes the most recent open element of that name and
 everything opened inside it; an end tag with no open element of its name is ignored.
@@ -38,16 +40,14 @@ VOID_TAGS = frozenset({
 LINK_TYPE = T.StructType([
     T.StructField("href", T.StringType()),
     T.StructField("anchor", T.StringType()),
+    T.StructField("target", T.StringType()),
+    T.StructField("authority", T.StringType()),
+    T.StructField("path", T.StringType()),
 ])
 PAGE_PARTS_TYPE = T.StructType([
     T.StructField("raw_text", T.StringType()),
     T.StructField("links", T.ArrayType(LINK_TYPE)),
 ])
-RESOLVED_TYPE = T.StructType([
-    T.StructField("target", T.StringType()),
-    T.StructField("authority", T.StringType()),
-    T.StructField("path", T.StringType()),
-])
 
 
 class _PageParser(HTMLParser):
@@ -131,18 +131,27 @@ class _PageParser(HTMLParser):
             self._flush()
 
 
-def parse_page(html: str | None) -> dict | None:
-    """Text nodes and links of one page (see module docstring)."""
+def parse_page(html: str | None, base: str | None = None) -> dict | None:
+    """Text nodes and links of one page (see module docstring).
+
+    With ``base`` (the URL the page was fetched from), each link also carries its target
+    resolved against it, with authority and path (all None when it cannot be parsed).
+    """
     if html is None:
         return None
     parser = _PageParser()
     parser.feed(html)
     parser.close()
     parser._flush()
-    return {
-        "raw_text": " ".join(parser.nodes),
-        "links": [{"href": h, "anchor": "".join(parts)} for h, parts in parser.links],
-    }
+    links = []
+    for href, parts in parser.links:
+        link = {"href": href, "anchor": "".join(parts),
+                "target": None, "authority": None, "path": None}
+        resolved = resolve_link(base, href)
+        if resolved:
+            link.update(resolved)
+        links.append(link)
+    return {"raw_text": " ".join(parser.nodes), "links": links}
 
 
 def resolve_link(base: str | None, href: str | None) -> dict | None:
@@ -159,19 +168,10 @@ def resolve_link(base: str | None, href: str | None) -> dict | None:
 
 
 @F.pandas_udf(PAGE_PARTS_TYPE)
-def page_parts(html: pd.Series) -> pd.DataFrame:
-    parsed = [parse_page(h) for h in html]
+def page_parts(url: pd.Series, html: pd.Series) -> pd.DataFrame:
+    parsed = [parse_page(h, u) for u, h in zip(url, html)]
     return pd.DataFrame({
         "raw_text": [p["raw_text"] if p else None for p in parsed],
         "links": [p["links"] if p else None for p in parsed],
     })
 
-
-@F.pandas_udf(RESOLVED_TYPE)
-def resolved_link(base: pd.Series, href: pd.Series) -> pd.DataFrame:
-    out = [resolve_link(b, h) for b, h in zip(base, href)]
-    return pd.DataFrame({
-        "target": [o["target"] if o else None for o in out],
-        "authority": [o["authority"] if o else None for o in out],
-        "path": [o["path"] if o else None for o in out],
-    })

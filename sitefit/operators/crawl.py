@@ -1,15 +1,16 @@
 """The focused one-hop crawl over a page fetch log.
 
 Offline, "fetching" a URL means taking its current fetch in the log: the latest
-``fetched_at`` (ties: larger ``page_id``). The crawl then runs as joins and windows:
+``fetched_at`` (ties: larger ``page_id``). Each usable current page is parsed once, in one
+Python pass that yields its clean text and its links already resolved against its URL
+(``current_pages``); the crawl then runs as native joins and windows:
 
-  seeds -> current fetch -> parse home page -> depth class -> links -> resolve -> rules
-        -> distinct targets -> current fetch -> parse sub-page -> join back -> top-k per seed
-        -> assemble one document per seed
+  seeds -> current page -> depth class -> links -> rules -> distinct targets
+        -> current page of each target -> join back -> top-k per seed -> one document per seed
 
-Pages are parsed once per distinct URL (targets shared by many seeds are fetched once),
-links of long pages are never exploded, and sub-page text is cut to the document cap before
-the assembly shuffle. Per-seed windows only ever hold the links of one page.
+A target shared by many seeds is looked up once, links of long pages are never followed, and
+sub-page text is cut to the document cap before the assembly shuffle. Per-seed windows only
+ever hold the links of one page.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from sitefit import config
 from sitefit.config import CrawlConfig
 from sitefit.functions import text as T
-from sitefit.functions.html import page_parts, resolved_link
+from sitefit.functions.html import page_parts
 from sitefit.sources.tables import spread_for_cpu
 
 
@@ -67,15 +68,37 @@ def fetch_pages(master: DataFrame, current: DataFrame) -> DataFrame:
     return j.select("url", "page_id", "http_status", ok.alias("ok"), "html")
 
 
-def with_page_parts(pages: DataFrame, html: str = "html") -> DataFrame:
-    """Add ``text`` (clean page text) and ``links`` (raw href and anchor, in order)."""
-    parsed = pages.withColumn("__parts", page_parts(F.col(html)))
+def with_page_parts(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """Add ``text`` (clean page text) and ``links`` (href, anchor, resolved target, in order)."""
+    parsed = pages.withColumn("__parts", page_parts(F.col(url), F.col(html)))
     return parsed.withColumns({
         "text": T.normalize_whitespace(F.col("__parts.raw_text")),
         "links": F.col("__parts.links"),
     }).drop("__parts")
 
 
+def current_pages(site_pages: DataFrame) -> DataFrame:
+    """One row per URL: its current fetch, parsed when usable (text, n_chars, links), no html.
+
+    Usable bodies are parsed where they are read, before any shuffle, so the parse runs as
+    wide as the scan and the latest-fetch reduction moves clean text and links rather than
+    html. A re-fetched URL has each usable body parsed; only the latest fetch is kept.
+    """
+    ok = T.http_ok("http_status", "html")
+    fetches = site_pages.select(
+        "url", "page_id", "fetched_at", "http_status", ok.alias("ok"),
+        F.when(ok, F.col("html")).alias("html"),
+    )
+    parsed = with_page_parts(spread_for_cpu(fetches)).drop("html")
+    best = parsed.groupBy("url").agg(
+        F.max(F.struct("fetched_at", "page_id", "http_status", "ok", "text", "links")).alias("f")
+    )
+    return best.select(
+        "url", "f.page_id", "f.fetched_at", "f.http_status", "f.ok", "f.text",
+        F.length("f.text").cast("int").alias("n_chars"), "f.links",
+    )
+
+
 def page_clean_text(site_pages: DataFrame) -> DataFrame:
     """Clean text of every fetch that has a body."""
     pages = site_pages.where(F.col("html").isNotNull()).select("page_id", "url", "html")
@@ -96,12 +119,19 @@ def depth_columns(n_chars, cfg: CrawlConfig = config.DEFAULT_CRAWL) -> dict:
     return {"depth": depth, "k": k}
 
 
-def home_pages(fetched: DataFrame, cfg: CrawlConfig = config.DEFAULT_CRAWL) -> DataFrame:
-    """Usable home pages of ``fetch_pages``, parsed: url, page_id, text, links, n_chars, depth, k."""
-    ok = fetched.where("ok").select("url", "page_id", "html")
-    parsed = with_page_parts(ok).drop("html")
-    n = F.length("text")
-    return parsed.withColumn("n_chars", n.cast("int")).withColumns(depth_columns(n, cfg))
+def seed_fetches(master: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each seed with its current fetch outcome (from ``current_pages``)."""
+    j = seeds(master).join(pages.select("url", "page_id", "http_status", "ok"), "url", "left")
+    return j.select("url", "page_id", "http_status",
+                    F.coalesce(F.col("ok"), F.lit(False)).alias("ok"))
+
+
+def home_pages(master: DataFrame, pages: DataFrame,
+               cfg: CrawlConfig = config.DEFAULT_CRAWL) -> DataFrame:
+    """Usable home pages: url, page_id, text, links, n_chars, depth, k."""
+    home = seeds(master).join(pages.where("ok"), "url")
+    return home.select("url", "page_id", "text", "links", "n_chars").withColumns(
+        depth_columns(F.col("n_chars"), cfg))
 
 
 def page_depth_class(home: DataFrame) -> DataFrame:
@@ -116,18 +146,14 @@ def extract_links(home: DataFrame) -> DataFrame:
         "url", "page_id", (F.col("__i") + 1).cast("int").alias("pos"),
         F.col("__link.href").alias("href"),
         F.lower(T.strip(F.col("__link.anchor"))).alias("anchor"),
-        "depth", "k",
+        F.col("__link.target").alias("target"), F.col("__link.authority").alias("authority"),
+        F.col("__link.path").alias("path"), "depth", "k",
     )
 
 
 def resolve_links(links: DataFrame) -> DataFrame:
-    """Targets resolved against the seed URL; links that cannot be parsed are dropped."""
-    r = links.withColumn("__r", resolved_link(F.col("url"), F.col("href")))
-    return r.where(F.col("__r.target").isNotNull()).select(
-        *[c for c in links.columns],
-        F.col("__r.target").alias("target"), F.col("__r.authority").alias("authority"),
-        F.col("__r.path").alias("path"),
-    )
+    """Links whose target resolved against the seed URL; unparsable ones are dropped."""
+    return links.where(F.col("target").isNotNull())
 
 
 def _any(values, pred) -> F.Column:
@@ -159,15 +185,13 @@ def select_relevant_links(resolved: DataFrame, rules: config.LinkRules = config.
                           & F.coalesce(keyword | short_ok, F.lit(False)))
 
 
-def subpage_texts(targets: DataFrame, current: DataFrame,
+def subpage_texts(targets: DataFrame, pages: DataFrame,
                   cfg: CrawlConfig = config.DEFAULT_CRAWL) -> DataFrame:
     """Clean text of each distinct target whose current fetch is usable and substantial."""
     distinct_targets = targets.select(F.col("target").alias("url")).distinct()
-    fetched = distinct_targets.join(current.where("ok"), "url")
-    texts = with_page_parts(fetched.select("url", "html")).select(
-        F.col("url").alias("target"), F.col("text").alias("sub_text")
-    )
-    return texts.where(F.length("sub_text") >= cfg.min_subpage_chars)
+    usable = pages.where(F.col("ok") & (F.col("n_chars") >= cfg.min_subpage_chars))
+    return distinct_targets.join(usable.select("url", "text"), "url").select(
+        F.col("url").alias("target"), F.col("text").alias("sub_text"))
 
 
 def join_subpages(relevant: DataFrame, texts: DataFrame) -> DataFrame:

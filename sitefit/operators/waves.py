@@ -21,25 +21,22 @@ from pyspark.sql import functions as F
 
 from sitefit import config
 from sitefit.config import CrawlConfig
-from sitefit.operators import crawl as C
 from sitefit.sources.tables import materialize
 
 
 @dataclass
 class LogFetcher:
-    """Offline fetcher: a URL's fetch is its current fetch in the log, parsed on demand."""
+    """Offline fetcher: a URL's fetch is its current page in the log (``current_pages``)."""
 
-    current: DataFrame
+    pages: DataFrame
     cfg: CrawlConfig = config.DEFAULT_CRAWL
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """url -> usable (fetch ok and enough clean text) and the clean text."""
-        got = urls.join(self.current, "url", "left")
-        ok = got.where("ok").select("url", "html")
-        texts = C.with_page_parts(ok).select(F.col("url").alias("__u"), "text")
-        j = got.select("url").join(texts, F.col("url") == F.col("__u"), "left")
-        usable = F.coalesce(F.length("text") >= self.cfg.min_subpage_chars, F.lit(False))
-        return j.select("url", usable.alias("usable"), F.when(usable, F.col("text")).alias("text"))
+        got = urls.join(self.pages.select("url", "ok", "text", "n_chars"), "url", "left")
+        usable = F.coalesce(F.col("ok") & (F.col("n_chars") >= self.cfg.min_subpage_chars),
+                            F.lit(False))
+        return got.select("url", usable.alias("usable"), F.when(usable, F.col("text")).alias("text"))
 
 
 def crawl_in_waves(relevant: DataFrame, fetcher, work: str, max_waves: int = 10) -> DataFrame:

@@ -22,12 +22,12 @@ from sitefit.sources.tables import materialize, new_work_dir, read_table
 
 @dataclass
 class Crawl:
-    """One crawl's steps, each planned once; the Python-heavy ones are written out once.
+    """One crawl's steps, each planned once; the Python-heavy one is written out once.
 
-    The current-fetch table, the parsed home pages, the resolved links and the sub-page
-    texts are materialized under a fresh folder of the session's shared folder, so every
-    later step reads them instead of re-running the HTML parser or the URL resolver, and a
-    lost executor recomputes from those files.
+    The parsed current page of every URL (clean text and resolved links) is materialized
+    under a fresh folder of the session's shared folder, so every later step is a native
+    join or window over those files, and a lost executor recomputes from them instead of
+    re-running the HTML parser.
     """
 
     spark: SparkSession
@@ -46,16 +46,16 @@ class Crawl:
         return new_work_dir(self.spark, "crawl")
 
     @cached_property
-    def current(self) -> DataFrame:
-        return materialize(C.current_fetches(self.site_pages), f"{self.work}/current")
+    def pages(self) -> DataFrame:
+        return materialize(C.current_pages(self.site_pages), f"{self.work}/pages")
 
     @cached_property
     def fetched(self) -> DataFrame:
-        return C.fetch_pages(self.master, self.current)
+        return C.seed_fetches(self.master, self.pages)
 
     @cached_property
     def home(self) -> DataFrame:
-        return materialize(C.home_pages(self.fetched, self.cfg), f"{self.work}/home")
+        return C.home_pages(self.master, self.pages, self.cfg)
 
     @cached_property
     def links(self) -> DataFrame:
@@ -63,7 +63,7 @@ class Crawl:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return materialize(C.resolve_links(self.links), f"{self.work}/links")
+        return C.resolve_links(self.links)
 
     @cached_property
     def relevant(self) -> DataFrame:
@@ -71,8 +71,7 @@ class Crawl:
 
     @cached_property
     def subpages(self) -> DataFrame:
-        return materialize(C.subpage_texts(self.relevant, self.current, self.cfg),
-                           f"{self.work}/subpages")
+        return C.subpage_texts(self.relevant, self.pages, self.cfg)
 
     @cached_property
     def joined(self) -> DataFrame:
@@ -92,8 +91,9 @@ class Crawl:
 
 
 def fetch_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Each seed with its current fetch and whether it is usable."""
-    return Crawl.from_root(spark, root).fetched
+    """Each seed with its current fetch and whether it is usable (html only when usable)."""
+    return C.fetch_pages(read_table(spark, root, "master_entries"),
+                         C.current_fetches(read_table(spark, root, "site_pages")))
 
 
 FETCH_PAGES_SQL = """
@@ -211,5 +211,5 @@ FROM p GROUP BY 1
 def crawl_in_waves(spark: SparkSession, root: str, max_waves: int = 10) -> DataFrame:
     """The sub-page crawl run in waves, each URL fetched at most once; equals the one-shot choice."""
     crawl = Crawl.from_root(spark, root)
-    fetcher = W.LogFetcher(crawl.current, crawl.cfg)
+    fetcher = W.LogFetcher(crawl.pages, crawl.cfg)
     return W.crawl_in_waves(crawl.relevant, fetcher, f"{crawl.work}/waves", max_waves)

@@ -55,7 +55,8 @@ def test_normalize_whitespace_matches_python(spark, raw, want):
 
 
 def test_clean_text_through_spark(spark):
-    df = spark.createDataFrame([(PAGE,), (None,)], "html string")
+    df = spark.createDataFrame([("https://a.example/", PAGE), ("https://b.example/", None)],
+                               "url string, html string")
     rows = with_page_parts(df).select("text", F.size("links").alias("n")).collect()
     assert rows[0]["text"].splitlines()[0] == "T&itle"
     assert rows[0]["n"] == 3
