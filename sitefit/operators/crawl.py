@@ -291,13 +291,21 @@ def fetch_frontier(seed_urls: DataFrame, relevant: DataFrame) -> DataFrame:
     )
 
 
-def host_crawl_load(frontier: DataFrame) -> DataFrame:
-    per_host = frontier.groupBy("host").agg(
+def host_counts(frontier: DataFrame) -> DataFrame:
+    """Per host (already lower-cased by ``host_of``): frontier URLs and seeds among them."""
+    return frontier.groupBy("host").agg(
         F.count(F.lit(1)).alias("n_urls"),
         F.count_if(F.col("role") == "seed").alias("n_seeds"),
     )
-    total = F.sum("n_urls").over(Window.partitionBy(F.lit(1)))
-    return per_host.withColumn("share", (F.col("n_urls") / total).cast("double"))
+
+
+def with_share(per_host: DataFrame, total: int | None) -> DataFrame:
+    """Add ``share`` = n_urls / ``total``, the frontier size read once as a scalar.
+
+    Taking the total as a number keeps the per-host table partitioned; a window over all
+    hosts would move every host into one task.
+    """
+    return per_host.withColumn("share", (F.col("n_urls") / F.lit(total or 1)).cast("double"))
 
 
 def unfetched_frontier(frontier: DataFrame, site_pages: DataFrame) -> DataFrame:

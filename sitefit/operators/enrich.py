@@ -67,20 +67,25 @@ def build_prompt(documents: DataFrame, profiles: DataFrame, profile_id: int = 1,
                  cfg: EnrichConfig = config.DEFAULT_ENRICH) -> DataFrame:
     """Prompt per sendable document: role, profile, first ``prompt_chars`` characters, request.
 
-    The profile comes from an equi-join on ``profile_id``, which is unique, so the
-    broadcast side holds one row.
+    The profile is one short text, read once and placed in the plan as a literal, so
+    building prompts is a narrow projection over the documents with no join. An unknown
+    ``profile_id`` gives no prompts; a repeated one is an error.
     """
-    profile = profiles.where(F.col("profile_id") == profile_id).select(
-        F.col("profile_id").alias("__pid"), "profile_text")
-    docs = sendable(documents, cfg).withColumn("__pid", F.lit(profile_id).cast("long"))
-    j = docs.join(F.broadcast(profile), "__pid")
+    found = profiles.where(F.col("profile_id") == profile_id).select("profile_text").limit(2)
+    texts = [r["profile_text"] for r in found.collect()]
+    if len(texts) > 1:
+        raise ValueError(f"profile_id {profile_id} is not unique in the profiles table")
+    docs = sendable(documents, cfg)
+    if not texts:
+        docs = docs.where(F.lit(False))
+    profile_text = F.lit(texts[0] if texts else None).cast("string")
     used = F.least(F.length("document"), F.lit(cfg.prompt_chars)).cast("int")
     prompt = F.concat(
-        F.lit(PROMPT_ROLE), F.col("profile_text"), F.lit(PROMPT_SITE),
+        F.lit(PROMPT_ROLE), profile_text, F.lit(PROMPT_SITE),
         F.substring("document", 1, cfg.prompt_chars), F.lit(PROMPT_REQUEST),
     )
-    return j.select(*[c for c in documents.columns if c != "document"],
-                    used.alias("doc_chars_used"), prompt.alias("prompt"))
+    return docs.select(*[c for c in documents.columns if c != "document"],
+                       used.alias("doc_chars_used"), prompt.alias("prompt"))
 
 
 @dataclass

@@ -173,8 +173,10 @@ def fetch_frontier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def host_crawl_load(spark: SparkSession, root: str) -> DataFrame:
-    """Frontier URLs per host."""
-    return C.host_crawl_load(Crawl.from_root(spark, root).frontier)
+    """Frontier URLs per host, with each host's share of the whole frontier."""
+    crawl = Crawl.from_root(spark, root)
+    per_host = materialize(C.host_counts(crawl.frontier), f"{crawl.work}/hosts")
+    return C.with_share(per_host, per_host.agg(F.sum("n_urls")).first()[0])
 
 
 def unfetched_frontier(spark: SparkSession, root: str) -> DataFrame:
