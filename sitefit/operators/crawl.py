@@ -119,19 +119,32 @@ def depth_columns(n_chars, cfg: CrawlConfig = config.DEFAULT_CRAWL) -> dict:
     return {"depth": depth, "k": k}
 
 
-def seed_fetches(master: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each seed with its current fetch outcome (from ``current_pages``)."""
-    j = seeds(master).join(pages.select("url", "page_id", "http_status", "ok"), "url", "left")
-    return j.select("url", "page_id", "http_status",
-                    F.coalesce(F.col("ok"), F.lit(False)).alias("ok"))
+def seed_pages(master: DataFrame, pages: DataFrame,
+               cfg: CrawlConfig = config.DEFAULT_CRAWL) -> DataFrame:
+    """Each seed with its current page (from ``current_pages``) in one join.
 
+    url, page_id, http_status, ok; and for usable pages text, links, n_chars, depth and k
+    (null otherwise). ``seed_fetches`` and ``home_pages`` are views of this one join.
+    """
+    j = seeds(master).join(pages, "url", "left")
+    ok = F.coalesce(F.col("ok"), F.lit(False))
+    usable = {c: F.when(ok, F.col(c)) for c in ("text", "links", "n_chars")}
+    depth = depth_columns(F.col("n_chars"), cfg)
+    return j.select(
+        "url", "page_id", "http_status", ok.alias("ok"),
+        *[v.alias(k) for k, v in usable.items()],
+        *[F.when(ok, v).alias(k) for k, v in depth.items()],
+    )
 
-def home_pages(master: DataFrame, pages: DataFrame,
-               cfg: CrawlConfig = config.DEFAULT_CRAWL) -> DataFrame:
+
+def seed_fetches(seeded: DataFrame) -> DataFrame:
+    """Each seed with its current fetch outcome."""
+    return seeded.select("url", "page_id", "http_status", "ok")
+
+
+def home_pages(seeded: DataFrame) -> DataFrame:
     """Usable home pages: url, page_id, text, links, n_chars, depth, k."""
-    home = seeds(master).join(pages.where("ok"), "url")
-    return home.select("url", "page_id", "text", "links", "n_chars").withColumns(
-        depth_columns(F.col("n_chars"), cfg))
+    return seeded.where("ok").select("url", "page_id", "text", "links", "n_chars", "depth", "k")
 
 
 def page_depth_class(home: DataFrame) -> DataFrame:
@@ -185,35 +198,48 @@ def select_relevant_links(resolved: DataFrame, rules: config.LinkRules = config.
                           & F.coalesce(keyword | short_ok, F.lit(False)))
 
 
-def subpage_texts(targets: DataFrame, pages: DataFrame,
-                  cfg: CrawlConfig = config.DEFAULT_CRAWL) -> DataFrame:
-    """Clean text of each distinct target whose current fetch is usable and substantial."""
-    distinct_targets = targets.select(F.col("target").alias("url")).distinct()
-    usable = pages.where(F.col("ok") & (F.col("n_chars") >= cfg.min_subpage_chars))
-    return distinct_targets.join(usable.select("url", "text"), "url").select(
-        F.col("url").alias("target"), F.col("text").alias("sub_text"))
+def usable_subpages(pages: DataFrame, cfg: CrawlConfig = config.DEFAULT_CRAWL) -> DataFrame:
+    """Pages a link may lead to: current fetch usable and clean text long enough."""
+    return pages.where(F.col("ok") & (F.col("n_chars") >= cfg.min_subpage_chars))
 
 
-def join_subpages(relevant: DataFrame, texts: DataFrame) -> DataFrame:
-    """Relevant links whose target page (``subpage_texts``) was usable and substantial."""
+def join_subpages(relevant: DataFrame, pages: DataFrame,
+                  cfg: CrawlConfig = config.DEFAULT_CRAWL) -> DataFrame:
+    """Relevant links whose target page is usable and substantial, with its clean text."""
+    texts = usable_subpages(pages, cfg).select(F.col("url").alias("target"),
+                                               F.col("text").alias("sub_text"))
     return relevant.join(texts, "target")
 
 
-def top_links_per_page(joined: DataFrame) -> DataFrame:
-    """Per seed, the first k distinct targets in document order (k from the depth class)."""
-    first = joined.groupBy("url", "target").agg(
-        F.min(F.struct("pos", "anchor", "sub_text", "k")).alias("f")
-    ).select("url", "target", "f.pos", "f.anchor", "f.sub_text", "f.k")
+def top_links_per_page(relevant: DataFrame, pages: DataFrame,
+                       cfg: CrawlConfig = config.DEFAULT_CRAWL) -> DataFrame:
+    """Per seed, the first k distinct usable targets in document order (k from the depth class).
+
+    Targets are ranked on URLs alone: a semi-join keeps links to usable pages, a partial
+    aggregate keeps each target's first link, and a window per seed picks k of them. Only
+    the chosen (at most k per seed) targets then get their page text, so page text never
+    passes through the ranking shuffles.
+    """
+    ok_urls = usable_subpages(pages, cfg).select(F.col("url").alias("target"))
+    passed = relevant.join(ok_urls, "target", "left_semi")
+    first = passed.groupBy("url", "target").agg(
+        F.min(F.struct("pos", "anchor", "k")).alias("f")
+    ).select("url", "target", "f.pos", "f.anchor", "f.k")
     slot = F.row_number().over(Window.partitionBy("url").orderBy("pos"))
-    ranked = first.withColumn("slot", slot.cast("int"))
-    return ranked.where(F.col("slot") <= F.col("k")).select(
+    chosen = first.withColumn("slot", slot.cast("int")).where(F.col("slot") <= F.col("k"))
+    texts = pages.select(F.col("url").alias("target"), F.col("text").alias("sub_text"))
+    return chosen.join(texts, "target").select(
         "url", "slot", "pos", "anchor", "target", "sub_text"
     )
 
 
-def assemble_site_document(fetched: DataFrame, home: DataFrame, top: DataFrame,
-                           cfg: CrawlConfig = config.DEFAULT_CRAWL) -> DataFrame:
-    """One document per seed: home section plus chosen sub-page sections, cut to the caps."""
+def site_documents(seeded: DataFrame, top: DataFrame,
+                   cfg: CrawlConfig = config.DEFAULT_CRAWL) -> DataFrame:
+    """One document per seed: home section plus chosen sub-page sections, cut to the caps.
+
+    ``seeded`` is ``seed_pages``; ``top`` is ``top_links_per_page``. Returns url, ok, depth,
+    n_chars (of the home page), document and n_subpages.
+    """
     head_l, head_r = cfg.home_header.split("{url}")
     extra_a, rest = cfg.extra_header.split("{anchor}")
     extra_b, extra_c = rest.split("{target}")
@@ -224,26 +250,26 @@ def assemble_site_document(fetched: DataFrame, home: DataFrame, top: DataFrame,
     sections = top.select("url", "slot", section.alias("section")).groupBy("url").agg(
         F.array_sort(F.collect_list(F.struct("slot", "section"))).alias("parts")
     ).select(
-        F.col("url").alias("__url"),
+        "url",
         F.array_join(F.transform("parts", lambda p: p["section"]), "\n").alias("extra"),
         F.size("parts").alias("n_subpages"),
     )
-    home_doc = home.select(
-        F.col("url").alias("__home"), "depth",
-        F.concat(F.lit(head_l), F.col("url"), F.lit(head_r), F.col("text"), F.lit("\n")).alias("h"),
-    )
-    j = (
-        fetched.select("url", "ok")
-        .join(home_doc, F.col("url") == F.col("__home"), "left")
-        .join(sections, F.col("url") == F.col("__url"), "left")
-    )
-    long_doc = F.substring("h", 1, cfg.long_doc_cap)
-    other = F.substring(F.concat(F.col("h"), F.coalesce(F.col("extra"), F.lit(""))), 1, cfg.doc_cap)
+    j = seeded.select("url", "ok", "depth", "n_chars", "text").join(sections, "url", "left")
+    h = F.concat(F.lit(head_l), F.col("url"), F.lit(head_r), F.col("text"), F.lit("\n"))
+    long_doc = F.substring(h, 1, cfg.long_doc_cap)
+    other = F.substring(F.concat(h, F.coalesce(F.col("extra"), F.lit(""))), 1, cfg.doc_cap)
     document = F.when(~F.col("ok"), F.lit(None).cast("string")).when(
         F.col("depth") == "long", long_doc).otherwise(other)
     n_sub = F.when(F.col("ok") & (F.col("depth") != "long"),
                    F.coalesce(F.col("n_subpages"), F.lit(0))).otherwise(F.lit(0))
-    return j.select("url", document.alias("document"), n_sub.cast("int").alias("n_subpages"))
+    return j.select("url", "ok", "depth", "n_chars", document.alias("document"),
+                    n_sub.cast("int").alias("n_subpages"))
+
+
+def assemble_site_document(seeded: DataFrame, top: DataFrame,
+                           cfg: CrawlConfig = config.DEFAULT_CRAWL) -> DataFrame:
+    """One document per seed: url, document, n_subpages (see ``site_documents``)."""
+    return site_documents(seeded, top, cfg).select("url", "document", "n_subpages")
 
 
 def extraction_audit(documents: DataFrame, thin_below: int = 200,

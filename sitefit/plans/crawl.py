@@ -49,13 +49,17 @@ class Crawl:
     def pages(self) -> DataFrame:
         return materialize(C.current_pages(self.site_pages), f"{self.work}/pages")
 
+    @cached_property
+    def seeded(self) -> DataFrame:
+        return C.seed_pages(self.master, self.pages, self.cfg)
+
     @cached_property
     def fetched(self) -> DataFrame:
-        return C.seed_fetches(self.master, self.pages)
+        return C.seed_fetches(self.seeded)
 
     @cached_property
     def home(self) -> DataFrame:
-        return C.home_pages(self.master, self.pages, self.cfg)
+        return C.home_pages(self.seeded)
 
     @cached_property
     def links(self) -> DataFrame:
@@ -69,21 +73,17 @@ class Crawl:
     def relevant(self) -> DataFrame:
         return C.select_relevant_links(self.resolved, self.cfg.rules)
 
-    @cached_property
-    def subpages(self) -> DataFrame:
-        return C.subpage_texts(self.relevant, self.pages, self.cfg)
-
     @cached_property
     def joined(self) -> DataFrame:
-        return C.join_subpages(self.relevant, self.subpages)
+        return C.join_subpages(self.relevant, self.pages, self.cfg)
 
     @cached_property
     def top(self) -> DataFrame:
-        return C.top_links_per_page(self.joined)
+        return C.top_links_per_page(self.relevant, self.pages, self.cfg)
 
     @cached_property
     def documents(self) -> DataFrame:
-        return C.assemble_site_document(self.fetched, self.home, self.top, self.cfg)
+        return C.assemble_site_document(self.seeded, self.top, self.cfg)
 
     @cached_property
     def frontier(self) -> DataFrame:
@@ -152,11 +152,8 @@ def assemble_site_document(spark: SparkSession, root: str) -> DataFrame:
 def crawl_sites(spark: SparkSession, root: str) -> DataFrame:
     """The whole one-hop crawl: per seed its fetch outcome, depth class and site document."""
     crawl = Crawl.from_root(spark, root)
-    depth = crawl.home.select(F.col("url").alias("__u"), "depth", "n_chars")
-    docs = crawl.documents
-    j = docs.join(crawl.fetched.select(F.col("url").alias("__f"), "ok"),
-                  docs["url"] == F.col("__f")).join(depth, docs["url"] == F.col("__u"), "left")
-    return j.select(
+    docs = C.site_documents(crawl.seeded, crawl.top, crawl.cfg)
+    return docs.select(
         "url", "ok", "depth", F.col("n_chars").alias("home_chars"), "n_subpages", "document",
         F.length("document").alias("document_chars"),
     )
