@@ -17,7 +17,7 @@ from sitefit import config
 from sitefit.config import CrawlConfig
 from sitefit.operators import crawl as C
 from sitefit.operators import waves as W
-from sitefit.sources.tables import materialize, new_work_dir, read_table
+from sitefit.sources.tables import materialize, materialize_bucketed, new_work_dir, read_table
 
 
 @dataclass
@@ -25,9 +25,9 @@ class Crawl:
     """One crawl's steps, each planned once; the Python-heavy one is written out once.
 
     The parsed current page of every URL (clean text and resolved links) is materialized
-    under a fresh folder of the session's shared folder, so every later step is a native
-    join or window over those files, and a lost executor recomputes from them instead of
-    re-running the HTML parser.
+    under a fresh folder of the session's shared folder, bucketed by URL, so every later
+    step is a native join or window over those files that shuffles only its other, smaller
+    side, and a lost executor recomputes from them instead of re-running the HTML parser.
     """
 
     spark: SparkSession
@@ -47,7 +47,7 @@ class Crawl:
 
     @cached_property
     def pages(self) -> DataFrame:
-        return materialize(C.current_pages(self.site_pages), f"{self.work}/pages")
+        return materialize_bucketed(C.current_pages(self.site_pages), f"{self.work}/pages", "url")
 
     @cached_property
     def seeded(self) -> DataFrame:

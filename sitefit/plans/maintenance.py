@@ -40,3 +40,26 @@ def export_master_csv(spark: SparkSession, root: str, path: str | None = None) -
     write_roster_csv(read_table(spark, root, "master_entries"), path)
     back = read_roster_csv(spark, path, list(config.MASTER_COLUMNS))
     return back.withColumn("row_id", F.col("row_id").cast("long"))
+
+
+_MASTER_LIST = ", ".join(config.MASTER_COLUMNS)
+
+SNAPSHOT_MASTER_SQL = f"SELECT CAST(1 AS BIGINT) AS version, {_MASTER_LIST} FROM master_entries"
+
+RESET_RESULTS_SQL = """
+SELECT row_id, name, organization, topics, url, email,
+       CAST(NULL AS VARCHAR) AS label, CAST(NULL AS VARCHAR) AS report, source_file
+FROM master_entries
+"""
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+_TOKENS_SQL = ", ".join(_sql_text(t) for t in config.CSV_NULL_TOKENS)
+
+EXPORT_MASTER_CSV_SQL = "SELECT CAST(row_id AS BIGINT) AS row_id, " + ", ".join(
+    f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END AS {c}"
+    for c in config.MASTER_COLUMNS if c != "row_id"
+) + " FROM master_entries"

@@ -39,6 +39,14 @@ def stream_page_cache(spark: SparkSession, root: str, work: str | None = None,
     return cache.current(spark)
 
 
+STREAM_PAGE_CACHE_SQL = """
+SELECT url, page_id, fetched_at, http_status,
+       coalesce(http_status BETWEEN 200 AND 299 AND html IS NOT NULL, false) AS ok, html
+FROM site_pages
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1
+"""
+
+
 def stream_backlog_counts(spark: SparkSession, root: str, work: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows per current result status, maintained as results stream in."""
@@ -47,3 +55,12 @@ def stream_backlog_counts(spark: SparkSession, root: str, work: str | None = Non
     source = table_stream(spark, table_path(root, "result_log"), max_files_per_trigger)
     counts.start(source, f"{work}/checkpoint").awaitTermination()
     return counts.counts(spark)
+
+
+STREAM_BACKLOG_COUNTS_SQL = """
+WITH cur AS (
+  SELECT row_id, status FROM result_log
+  QUALIFY row_number() OVER (PARTITION BY row_id
+                             ORDER BY run_id DESC, batch_id DESC, result_id DESC) = 1)
+SELECT status, count(DISTINCT row_id) AS n_rows FROM cur GROUP BY status
+"""

@@ -1,8 +1,9 @@
 """A SparkSession configured for the roster jobs.
 
 On a cluster the session normally comes from the platform; these settings are the ones the
-jobs rely on: AQE for runtime join selection (a side is broadcast only when its measured
-size is under the threshold), partition coalescing and skew-join splitting, UTC time, and
+jobs rely on: AQE for runtime join selection (static broadcasts from size estimates are off;
+a side is broadcast only when its measured shuffle output is under the adaptive threshold),
+partition coalescing and skew-join splitting, UTC time, and
 no speculative task copies, because fetch and model steps have side effects.
 """
 
@@ -14,6 +15,8 @@ BASE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.speculation": "false",

@@ -62,6 +62,22 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_bucketed(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Write ``df`` at ``path`` bucketed and sorted by ``key``; read it back as a table.
+
+    The bucket count is the session's shuffle partition count, so a later join on ``key``
+    shuffles only the other side into matching partitions and reads this side in place.
+    The table is registered in the session catalog under a fresh name (its files live at
+    ``path``, like ``materialize``).
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"sitefit_{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key) \
+        .option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
 
