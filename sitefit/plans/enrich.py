@@ -18,7 +18,7 @@ from sitefit.operators import enrich as E
 from sitefit.operators import results as RS
 from sitefit.plans.crawl import Crawl
 from sitefit.sources import versions
-from sitefit.sources.tables import materialize, new_work_dir, read_table
+from sitefit.sources.tables import materialize, new_work_dir, path_exists, read_table
 
 WRITTEN_STATUSES = ("ok", "fetch_error", "gated", "model_error")
 
@@ -74,18 +74,21 @@ def enrich_pending(spark: SparkSession, root: str, backend=None, table: str | No
         outcomes = backend.outcomes(requests_for(pending, crawl.documents, profiles, profile_id))
     # Model calls have side effects (and cost): write their outcomes once before any reuse.
     outcomes = materialize(outcomes, f"{work}/outcomes")
-    resolved = E.resolve_outcome(pending, crawl.fetched, crawl.documents, outcomes)
+    resolved = materialize(
+        E.resolve_outcome(pending, crawl.fetched, crawl.documents, outcomes)
+        .select("row_id", "status", "label", "report"),
+        f"{work}/resolved",
+    )
 
     results_dir = results_dir or f"{work}/results"
-    run_id, batch_id = 1, 1
+    run_id, batch_id = next_run_id(spark, results_dir), 1
     written_at = datetime.now(timezone.utc).replace(tzinfo=None)
     results = resolved.where(F.col("status").isin(list(WRITTEN_STATUSES))).select(
-        F.col("row_id").alias("result_id"), F.lit(run_id).cast("long").alias("run_id"),
-        F.lit(batch_id).cast("long").alias("batch_id"), "row_id", "status", "label", "report",
+        F.col("row_id").alias("result_id"), "row_id", "status", "label", "report",
         F.lit(written_at).alias("written_at"),
     )
     batch_path = f"{results_dir}/run_id={run_id}/batch_id={batch_id}"
-    results.drop("run_id", "batch_id").write.mode("overwrite").parquet(batch_path)
+    results.write.mode("errorifexists").parquet(batch_path)
     stored = spark.read.parquet(results_dir)
 
     table = table or f"{work}/master"
@@ -95,6 +98,17 @@ def enrich_pending(spark: SparkSession, root: str, backend=None, table: str | No
     return new_master.join(status, new_master["row_id"] == status["__rid"], "left").drop("__rid")
 
 
+def next_run_id(spark: SparkSession, results_dir: str) -> int:
+    """1 for a new results folder, else one more than the largest run already written.
+
+    Earlier runs are never overwritten, so a rerun over the same folder keeps its history.
+    """
+    if not path_exists(spark, results_dir):
+        return 1
+    runs = spark.read.parquet(results_dir).agg(F.max("run_id")).first()[0]
+    return int(runs or 0) + 1
+
+
 def _labelled_pages(crawl: Crawl) -> DataFrame:
     """Master rows with their home page's clean text, for rows whose fetch was usable."""
     pages = crawl.home.select(F.col("url").alias("__url"), "text")

@@ -115,3 +115,13 @@ def test_enrich_pending_writes_back_only_processed_rows(spark, root):
         for c in ("name", "organization", "topics", "url", "email", "source_file"):
             assert r[c] == m[c]
     assert out.where(F.col("status") == "ok").count() > 0
+
+
+def test_second_run_over_the_same_results_folder_keeps_the_first(spark, root, tmp_path):
+    results = str(tmp_path / "results")
+    N.enrich_pending(spark, root, results_dir=results).count()
+    first = spark.read.parquet(results).count()
+    N.enrich_pending(spark, root, results_dir=results).count()
+    stored = spark.read.parquet(results)
+    assert sorted(r[0] for r in stored.select("run_id").distinct().collect()) == [1, 2]
+    assert stored.where("run_id = 1").count() == first
