@@ -10,6 +10,8 @@ task. For a unique long key the rank can be computed exactly in two bounded step
    row number inside the bucket (a window partitioned by bucket, at most ``width`` rows).
 
 The key range is read with one small aggregate (min, max) collected to the driver.
+``rank_sorted`` does the same for any total order (strings included) with range
+partitioning in place of equal-width buckets.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitefit.sources.tables import new_work_dir
+
 DEFAULT_MAX_BUCKETS = 4096
 
 
@@ -43,6 +47,29 @@ def rank_by_unique_key(df: DataFrame, key: str, out: str,
     )
 
 
-def rank_small(df: DataFrame, order: list[Column], out: str) -> DataFrame:
-    """Rank rows of an already aggregated, small table (facet options and the like)."""
-    return df.withColumn(out, F.row_number().over(Window.orderBy(*order)))
+def rank_sorted(df: DataFrame, order: list[Column], out: str, path: str | None = None,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = 1-based rank of each row by ``order`` (a total order) over any table.
+
+    The rows are range-partitioned on ``order`` and written once (at ``path``, default a
+    fresh folder under the shared folder) with their partition id, so every later read sees
+    the same partitions. Counts per partition (one row each, so the offsets table is bounded
+    by the partition count) give each partition its offset; a row's rank is that offset plus
+    its row number inside its partition.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = path or new_work_dir(spark, "rank")
+    part = "__rank_part"
+    df.repartitionByRange(n, *order).withColumn(part, F.spark_partition_id()) \
+        .write.mode("errorifexists").parquet(path)
+    stored = spark.read.parquet(path)
+    counts = stored.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
+    running = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(part, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
+    in_part = Window.partitionBy(part).orderBy(*order)
+    return (
+        stored.join(F.broadcast(offsets), part)
+        .withColumn(out, (F.col("__offset") + F.row_number().over(in_part)).cast("long"))
+        .drop(part, "__offset")
+    )

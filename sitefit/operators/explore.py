@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sitefit import config
 from sitefit.functions import text as T
-from sitefit.functions.ranking import rank_by_unique_key, rank_small
+from sitefit.functions.ranking import rank_by_unique_key, rank_sorted
 
 LISTING_COLUMNS = ["row_id", "name", "organization", "label", "topics", "url", "report"]
 
@@ -83,7 +83,7 @@ def label_facet(master: DataFrame, order: Sequence[str] = config.LABEL_DISPLAY_O
     rank = F.when(F.col("label").isNull(), F.lit(None)).otherwise(
         F.nullif(F.array_position(known, F.col("label")), F.lit(0))
     )
-    ranked = rank_small(seen, [rank.asc_nulls_last(), F.col("first_row").asc()], "position")
+    ranked = rank_sorted(seen, [rank.asc_nulls_last(), F.col("first_row").asc()], "position")
     return ranked.select("label", F.col("position").cast("int"))
 
 
@@ -95,7 +95,7 @@ def topic_facet(master: DataFrame) -> DataFrame:
         .select(T.strip("tok").alias("topic"))
         .distinct()
     )
-    ranked = rank_small(tokens, [F.col("topic").asc()], "position")
+    ranked = rank_sorted(tokens, [F.col("topic").asc()], "position")
     return ranked.select("topic", F.col("position").cast("int"))
 
 
@@ -106,7 +106,7 @@ def organization_facet(master: DataFrame) -> DataFrame:
         .select(T.strip("organization").alias("organization"))
         .distinct()
     )
-    ranked = rank_small(orgs, [F.col("organization").asc()], "position")
+    ranked = rank_sorted(orgs, [F.col("organization").asc()], "position")
     return ranked.select("organization", F.col("position").cast("int"))
 
 
