@@ -42,18 +42,15 @@ def current_fetches(site_pages: DataFrame) -> DataFrame:
     )
 
 
-def fetch_status(site_pages: DataFrame) -> DataFrame:
-    """One row per URL without bodies: fetch attempts and the outcome of the latest one."""
-    agg = site_pages.groupBy("url").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.max(F.struct(
-            "fetched_at", "page_id", "http_status", T.http_ok("http_status", "html").alias("ok")
-        )).alias("f"),
-    )
-    return agg.select(
-        "url", "attempts", F.col("f.page_id").alias("page_id"),
-        F.col("f.http_status").alias("http_status"), F.col("f.ok").alias("ok"),
-    )
+def fetch_status(site_pages: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row per URL without bodies: fetch attempts and the outcome of the latest one.
+
+    The latest outcome comes from ``current_pages`` (already reduced); the attempt counts
+    read only the url column of the fetch log, never the page bodies.
+    """
+    attempts = site_pages.groupBy("url").agg(F.count(F.lit(1)).alias("attempts"))
+    latest = pages.select("url", "page_id", "http_status", "ok")
+    return attempts.join(latest, "url")
 
 
 def seeds(master: DataFrame) -> DataFrame:
@@ -334,8 +331,10 @@ def with_share(per_host: DataFrame, total: int | None) -> DataFrame:
     return per_host.withColumn("share", (F.col("n_urls") / F.lit(total or 1)).cast("double"))
 
 
-def unfetched_frontier(frontier: DataFrame, site_pages: DataFrame) -> DataFrame:
-    status = fetch_status(site_pages)
+def unfetched_frontier(frontier: DataFrame, site_pages: DataFrame,
+                       pages: DataFrame) -> DataFrame:
+    """Frontier URLs whose latest fetch is missing or unusable, with attempts and last status."""
+    status = fetch_status(site_pages, pages)
     j = frontier.join(status, "url", "left")
     missing = F.col("page_id").isNull()
     return j.where(missing | ~F.col("ok")).select(

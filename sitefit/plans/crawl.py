@@ -179,7 +179,7 @@ def host_crawl_load(spark: SparkSession, root: str) -> DataFrame:
 def unfetched_frontier(spark: SparkSession, root: str) -> DataFrame:
     """Frontier URLs still lacking a usable fetch."""
     crawl = Crawl.from_root(spark, root)
-    return C.unfetched_frontier(crawl.frontier, crawl.site_pages)
+    return C.unfetched_frontier(crawl.frontier, crawl.site_pages, crawl.pages)
 
 
 def fetch_error_summary(spark: SparkSession, root: str) -> DataFrame:
