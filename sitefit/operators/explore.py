@@ -99,6 +99,20 @@ def topic_facet(master: DataFrame) -> DataFrame:
     return ranked.select("topic", F.col("position").cast("int"))
 
 
+def topic_label_matrix(master: DataFrame) -> DataFrame:
+    """Rows per (topic, label), to see which research areas fit best.
+
+    Topics are the stripped comma-separated tokens of ``topics`` (as in ``topic_facet``); a
+    row counts once per distinct token it lists, under its stored label (null is a group).
+    The explode runs before a partial aggregation, so a very common topic is combined per
+    task before the shuffle.
+    """
+    tokens = F.array_distinct(F.transform(F.split("topics", ",", -1), lambda t: T.strip(t)))
+    exploded = master.where(F.col("topics").isNotNull()).select(
+        F.explode(tokens).alias("topic"), "label")
+    return exploded.groupBy("topic", "label").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def organization_facet(master: DataFrame) -> DataFrame:
     """Distinct stripped non-null organizations, sorted by code point."""
     orgs = (

@@ -75,6 +75,21 @@ FROM (SELECT DISTINCT {strip_sql('tok')} AS topic
 """
 
 
+def topic_label_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per topic token and stored label."""
+    return E.topic_label_matrix(master(spark, root))
+
+
+TOPIC_LABEL_MATRIX_SQL = f"""
+SELECT topic, label, count(*) AS n_rows
+FROM (SELECT DISTINCT rn, label, {strip_sql('tok')} AS topic
+      FROM (SELECT rn, label, unnest(string_split(topics, ',')) AS tok
+            FROM (SELECT row_number() OVER () AS rn, label, topics
+                  FROM master_entries WHERE topics IS NOT NULL)))
+GROUP BY topic, label
+"""
+
+
 def organization_facet(spark: SparkSession, root: str) -> DataFrame:
     """Organization options, sorted."""
     return E.organization_facet(master(spark, root))

@@ -94,3 +94,26 @@ n AS (
   FROM master_entries m LEFT JOIN cur ON m.row_id = cur.row_id)
 SELECT row_id, label, report, from_run, {pending_sql()} AS queued FROM n
 """
+
+
+def stale_results(spark: SparkSession, root: str) -> DataFrame:
+    """Classified rows whose home page has a usable fetch newer than their result."""
+    master, results = _inputs(spark, root)
+    return RS.stale_results(master, results, read_table(spark, root, "site_pages"))
+
+
+STALE_RESULTS_SQL = """
+WITH cur AS (
+  SELECT row_id, status, label, written_at FROM result_log
+  QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY run_id DESC, batch_id DESC,
+                             result_id DESC, status DESC, label DESC, written_at DESC) = 1),
+f AS (
+  SELECT url, fetched_at AS last_fetch,
+         coalesce(http_status BETWEEN 200 AND 299 AND html IS NOT NULL, false) AS ok
+  FROM site_pages
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC,
+                             ok DESC) = 1)
+SELECT m.row_id, m.url, cur.label, cur.written_at, f.last_fetch
+FROM master_entries m JOIN cur USING (row_id) JOIN f ON f.url = m.url
+WHERE cur.status = 'ok' AND f.ok AND f.last_fetch > cur.written_at
+"""

@@ -15,6 +15,7 @@ PAIRS = [
     (RS.master_change_report, RS.MASTER_CHANGE_REPORT_SQL),
     (RS.error_retry_history, RS.ERROR_RETRY_HISTORY_SQL),
     (RS.resume_enrichment, RS.RESUME_ENRICHMENT_SQL),
+    (RS.stale_results, RS.STALE_RESULTS_SQL),
 ]
 
 

@@ -26,6 +26,7 @@ PAIRS = [
     (X.label_facet, X.LABEL_FACET_SQL),
     (X.topic_facet, X.TOPIC_FACET_SQL),
     (X.organization_facet, X.ORGANIZATION_FACET_SQL),
+    (X.topic_label_matrix, X.TOPIC_LABEL_MATRIX_SQL),
     (X.fit_metrics, X.FIT_METRICS_SQL),
     (X.fit_metrics_by_organization, X.FIT_METRICS_BY_ORGANIZATION_SQL),
     (X.distinct_names, X.DISTINCT_NAMES_SQL),
