@@ -283,11 +283,25 @@ def extraction_audit(documents: DataFrame, thin_below: int = 200,
     )
 
 
+def _clean_url(url) -> F.Column:
+    """A URL as ``urllib.parse.urlsplit`` reads it: leading C0/space and tabs/newlines removed."""
+    return F.regexp_replace(F.regexp_replace(T.col_of(url), r"^[\x00-\x20]+", ""), r"[\t\r\n]", "")
+
+
+_WITH_AUTHORITY = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//"
+
+
 def url_authority(url) -> F.Column:
     """Authority of a URL the way ``urllib.parse.urlsplit`` finds it (null when absent)."""
-    u = F.regexp_replace(F.regexp_replace(T.col_of(url), r"^[\x00-\x20]+", ""), r"[\t\r\n]", "")
-    pattern = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)"
-    return F.when(u.rlike(pattern), F.regexp_extract(u, pattern, 1))
+    u = _clean_url(url)
+    return F.when(u.rlike(_WITH_AUTHORITY), F.regexp_extract(u, _WITH_AUTHORITY + r"([^/?#]*)", 1))
+
+
+def url_path(url) -> F.Column:
+    """Path of a URL with an authority: what follows it up to '?' or '#' (null when absent)."""
+    u = _clean_url(url)
+    return F.when(u.rlike(_WITH_AUTHORITY),
+                  F.regexp_extract(u, _WITH_AUTHORITY + r"[^/?#]*([^?#]*)", 1))
 
 
 def host_of(authority) -> F.Column:
@@ -299,6 +313,25 @@ def host_of(authority) -> F.Column:
     return F.lower(F.nullif(host, F.lit("")))
 
 
+def site_key(url) -> F.Column:
+    """One key per site spelling family: host without 'www.', then the path without trailing
+    '/'. Scheme, port, userinfo, host case, query and fragment do not count."""
+    host = F.regexp_replace(host_of(url_authority(url)), r"^www\.", "")
+    return F.when(host.isNotNull(), F.concat(host, F.regexp_replace(url_path(url), r"/+\z", "")))
+
+
+def seed_site_duplicates(master: DataFrame) -> DataFrame:
+    """Distinct seeds that are one site under several spellings, with the size of each group.
+
+    Group sizes are a partial aggregate joined back to the seeds (no group is collected);
+    a very large group is a skewed join key, which AQE splits.
+    """
+    keyed = seeds(master).select("url", site_key("url").alias("site_key")).where(
+        F.col("site_key").isNotNull())
+    sizes = keyed.groupBy("site_key").agg(F.count(F.lit(1)).alias("n_urls")).where("n_urls > 1")
+    return keyed.join(sizes, "site_key").select("site_key", "url", "n_urls")
+
+
 def fetch_frontier(seed_urls: DataFrame, relevant: DataFrame) -> DataFrame:
     """Distinct URLs a crawl must fetch: seeds plus relevant targets, with referrer counts."""
     refs = relevant.groupBy(F.col("target").alias("url")).agg(

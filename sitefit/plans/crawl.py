@@ -207,6 +207,33 @@ FROM p GROUP BY 1
 """
 
 
+def seed_site_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Seeds that are one site under several spellings."""
+    return C.seed_site_duplicates(read_table(spark, root, "master_entries"))
+
+
+_AUTH = r"'^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//'"
+
+SEED_SITE_DUPLICATES_SQL = rf"""
+WITH s AS (SELECT DISTINCT url FROM master_entries WHERE contains(url, 'http')),
+c AS (SELECT url, regexp_replace(regexp_replace(url, '^[\x00-\x20]+', ''), '[\t\r\n]', '', 'g') AS u
+      FROM s),
+p AS (SELECT url,
+        CASE WHEN regexp_matches(u, {_AUTH})
+             THEN regexp_extract(u, '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)', 1) END AS a,
+        CASE WHEN regexp_matches(u, {_AUTH})
+             THEN regexp_extract(u, '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//[^/?#]*([^?#]*)', 1) END AS path
+      FROM c),
+k AS (SELECT url, CASE WHEN {_HOST_SQL} IS NOT NULL
+                       THEN regexp_replace({_HOST_SQL}, '^www\.', '')
+                            || regexp_replace(path, '/+\z', '') END AS site_key
+      FROM p),
+g AS (SELECT site_key, count(*) AS n_urls FROM k WHERE site_key IS NOT NULL
+      GROUP BY site_key HAVING count(*) > 1)
+SELECT k.site_key, k.url, g.n_urls FROM k JOIN g USING (site_key)
+"""
+
+
 def crawl_in_waves(spark: SparkSession, root: str, max_waves: int = 10) -> DataFrame:
     """The sub-page crawl run in waves, each URL fetched at most once; equals the one-shot choice."""
     crawl = Crawl.from_root(spark, root)

@@ -5,9 +5,10 @@ from urllib.parse import urljoin, urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import rows_of
+from conftest import assert_same, rows_of
 from sitefit import config
 from sitefit.functions.html import parse_page, resolve_link
+from sitefit.operators.crawl import site_key
 from sitefit.plans import crawl as CP
 
 RULES = config.LinkRules()
@@ -150,7 +151,6 @@ def test_unfetched_frontier_has_no_usable_fetch(spark, root):
 
 
 def test_fetch_pages_matches_sql(spark, root):
-    from conftest import assert_same
     assert_same(CP.fetch_pages(spark, root), root, CP.FETCH_PAGES_SQL)
 
 
@@ -177,3 +177,18 @@ def test_waves_equal_one_shot_selection(spark, root, odd_root):
         want = rows_of(CP.top_links_per_page(spark, r).select("url", "slot", "pos", "target"))
         assert got == want
         assert all(w >= 2 for (w,) in waves.select("wave").collect())
+
+
+def test_seed_site_duplicates_match_sql(spark, root, odd_root):
+    assert_same(CP.seed_site_duplicates(spark, root), root, CP.SEED_SITE_DUPLICATES_SQL)
+    assert_same(CP.seed_site_duplicates(spark, odd_root), odd_root, CP.SEED_SITE_DUPLICATES_SQL)
+
+
+def test_site_key_ignores_spelling_only(spark):
+    urls = ["https://www.Lab.example/people/", "http://lab.example/people", "HTTPS://LAB.EXAMPLE/people//",
+            "https://user@lab.example:8080/people?x=1#top", "https://lab.example/People", None]
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    keys = [r[0] for r in df.select(site_key("url")).collect()]
+    assert keys[:4] == ["lab.example/people"] * 4
+    assert keys[4] == "lab.example/People"
+    assert keys[5] is None
