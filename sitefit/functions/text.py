@@ -118,20 +118,6 @@ def is_quota_error(error: str | Column = "error",
     return F.coalesce(hit, F.lit(False))
 
 
-def authority_of(url: str | Column) -> Column:
-    """Authority (netloc) of an absolute URL, or null when it has none."""
-    auth = F.regexp_extract(col_of(url), r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1)
-    has = col_of(url).rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://")
-    return F.when(has, auth)
-
-
-def host_of_authority(authority: str | Column) -> Column:
-    """Host of an authority: lower-cased, without userinfo and port."""
-    no_user = F.regexp_replace(col_of(authority), r"^.*@", "")
-    no_port = F.regexp_replace(no_user, r":[0-9]*\z", "")
-    return F.lower(no_port)
-
-
 def http_ok(status: str | Column = "http_status", html: str | Column = "html") -> Column:
     """A usable fetch: status 200-299 with a body."""
     s = col_of(status)
