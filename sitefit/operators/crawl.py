@@ -269,6 +269,30 @@ def assemble_site_document(seeded: DataFrame, top: DataFrame,
     return site_documents(seeded, top, cfg).select("url", "document", "n_subpages")
 
 
+def document_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per seed, how its site document moved between two crawls (url, document each).
+
+    status: 'unchanged' (equal documents), 'changed', 'new' (only the later crawl has one),
+    'lost' (only the earlier one has one) or 'none' (neither). Both inputs hold every seed.
+    """
+    b = before.select("url", F.col("document").alias("__before"))
+    a = after.select("url", F.col("document").alias("__after"))
+    j = b.join(a, "url", "full")
+    has_b, has_a = F.col("__before").isNotNull(), F.col("__after").isNotNull()
+    status = (
+        F.when(has_b & has_a & (F.col("__before") == F.col("__after")), "unchanged")
+        .when(has_b & has_a, "changed")
+        .when(has_a, "new")
+        .when(has_b, "lost")
+        .otherwise("none")
+    )
+    return j.select(
+        "url", status.alias("status"),
+        F.length("__before").cast("int").alias("before_chars"),
+        F.length("__after").cast("int").alias("after_chars"),
+    )
+
+
 def extraction_audit(documents: DataFrame, thin_below: int = 200,
                      preview_chars: int = 500) -> DataFrame:
     n = F.coalesce(F.length("document"), F.lit(0)).cast("long")

@@ -234,6 +234,31 @@ SELECT k.site_key, k.url, g.n_urls FROM k JOIN g USING (site_key)
 """
 
 
+def last_result_time(results: DataFrame) -> int | None:
+    """Microseconds since the epoch of the latest written result (None when there is none)."""
+    return results.agg(F.unix_micros(F.max("written_at"))).first()[0]
+
+
+def site_document_changes(spark: SparkSession, root: str,
+                          as_of_micros: int | None = None) -> DataFrame:
+    """Per seed, whether its site document changed since the fetch log stood at ``as_of``.
+
+    ``as_of`` defaults to the time of the latest written result, so the answer says which
+    sites changed since the last enrichment and need the model again. The earlier crawl
+    runs over the fetches made up to then; the later over the whole log.
+    """
+    if as_of_micros is None:
+        as_of_micros = last_result_time(read_table(spark, root, "result_log"))
+    now = Crawl.from_root(spark, root)
+    if as_of_micros is None:
+        earlier_pages = now.site_pages.where(F.lit(False))
+    else:
+        earlier_pages = now.site_pages.where(
+            F.col("fetched_at") <= F.timestamp_micros(F.lit(as_of_micros)))
+    then = Crawl(spark, now.master, earlier_pages, now.cfg)
+    return C.document_changes(then.documents, now.documents)
+
+
 def crawl_in_waves(spark: SparkSession, root: str, max_waves: int = 10) -> DataFrame:
     """The sub-page crawl run in waves, each URL fetched at most once; equals the one-shot choice."""
     crawl = Crawl.from_root(spark, root)

@@ -25,9 +25,11 @@ def clean(raw: str) -> str:
     return "\n".join(pieces)
 
 
-def load(root):
+def load(root, as_of=None):
     master = pq.read_table(f"{root}/master_entries.parquet").to_pylist()
     pages = pq.read_table(f"{root}/site_pages.parquet").to_pylist()
+    if as_of is not None:
+        pages = [p for p in pages if p["fetched_at"] is not None and p["fetched_at"] <= as_of]
     current = {}
     for p in sorted(pages, key=lambda p: (p["fetched_at"], p["page_id"])):
         current[p["url"]] = p
@@ -39,8 +41,8 @@ def ok(fetch):
             and 200 <= fetch["http_status"] <= 299 and fetch["html"] is not None)
 
 
-def brute_crawl(root):
-    master, current = load(root)
+def brute_crawl(root, as_of=None):
+    master, current = load(root, as_of)
     seeds = sorted({m["url"] for m in master if m["url"] is not None and "http" in m["url"]})
     docs, tops, depth = {}, {}, {}
     for url in seeds:
@@ -192,3 +194,20 @@ def test_site_key_ignores_spelling_only(spark):
     assert keys[:4] == ["lab.example/people"] * 4
     assert keys[4] == "lab.example/People"
     assert keys[5] is None
+
+
+def test_site_document_changes_match_two_bruteforce_crawls(spark, crawl_case):
+    root, (after, _, _) = crawl_case
+    written = [r["written_at"] for r in pq.read_table(f"{root}/result_log.parquet").to_pylist()
+               if r["written_at"] is not None]
+    before, _, _ = brute_crawl(root, max(written))
+    want = {}
+    for url, (doc_after, _) in after.items():
+        doc_before = before[url][0]
+        if doc_before is not None and doc_after is not None:
+            want[url] = "unchanged" if doc_before == doc_after else "changed"
+        else:
+            want[url] = "new" if doc_after is not None else ("lost" if doc_before is not None else "none")
+    got = {r["url"]: r["status"] for r in CP.site_document_changes(spark, root).collect()}
+    assert got == want
+    assert len(set(want.values())) > 1
