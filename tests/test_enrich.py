@@ -14,6 +14,7 @@ from sitefit.plans import enrich as N
 
 
 def docs_of(spark, rows):
+    """Made-up site documents (url, document) for the gate and prompt tests."""
     return spark.createDataFrame(rows, "url string, document string")
 
 
@@ -73,6 +74,7 @@ def test_live_ladder_fallback_quota_and_failures(spark):
     assert got[5] == ("deferred", None, None)
 
 
+# Made-up model responses.
 @pytest.mark.parametrize("text,label", [
     ("Fit Baixo, not Fit Alto", "Fit Alto"), ("FIT MUITO BAIXO", "Fit Muito Baixo"),
     ("unsure", "Fit Baixo"), ("Fit Muito Alto Fit Alto Fit Baixo Fit Muito Baixo", "Fit Muito Alto"),

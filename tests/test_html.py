@@ -7,6 +7,7 @@ from sitefit.functions.html import parse_page
 from sitefit.functions.text import normalize_whitespace
 from sitefit.operators.crawl import with_page_parts
 
+# A made-up page mixing removed elements, comments, entities and nested links.
 PAGE = """<!DOCTYPE html><html><head><title>T&amp;itle</title>
 <script>var s = '<p>x</p>'; document.write('<a href="/research">Research</a>');</script>
 <style>p { margin: 0 }</style></head><body>

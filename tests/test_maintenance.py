@@ -19,6 +19,7 @@ def test_export_round_trip_loses_only_null_tokens(spark, root, odd_root):
 
 
 def test_csv_edge_cells_survive(spark):
+    # Made-up cells with padding, quotes, commas, line breaks and null tokens.
     rows = [("1", ' padded ', 'a "quote", comma', "line\nbreak\r\nx", " N/A", "N/A", "", None)]
     cols = ["a", "b", "c", "d", "e", "f", "g", "h"]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
