@@ -48,7 +48,9 @@ def crawl_in_waves(relevant: DataFrame, fetcher, work: str, max_waves: int = 10)
     after ``max_waves`` waves in total (wave 1 being the seed fetches).
     """
     spark = relevant.sparkSession
-    cands = relevant.select("url", "pos", "target", "k")
+    # Written once: every wave joins the candidates, which would otherwise be re-derived
+    # from the crawl (link extraction, rules) in each wave.
+    cands = materialize(relevant.select("url", "pos", "target", "k"), f"{work}/candidates")
     picks_type = "array<struct<slot:int,pos:int,target:string,wave:int>>"
     state = cands.groupBy("url").agg(F.first("k").alias("k")).select(
         "url", "k", F.lit(0).alias("last_pos"), F.array().cast(picks_type).alias("picks"))
