@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitefit.llm import digest_index, near_duplicates, packing, quality_votes, source_mix
+from sitefit.llm import (
+    digest_index, near_duplicates, packing, quality_votes, repeated_passages, rule_ensemble,
+    separator_scan, source_mix, token_archive,
+)
 from sitefit.sources.tables import read_table
 
 
@@ -40,3 +43,24 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """The place of every document in the interleaved corpus."""
     return source_mix.mix_sources(read_table(spark, root, "documents"))
+
+
+def archive_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token archives and describe them from the files."""
+    return token_archive.archive_documents(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def count_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """The number of tokens of every document, from flat token files."""
+    return separator_scan.document_token_counts(
+        read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=49407)
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learnt from the labelled ones."""
+    return rule_ensemble.score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's word counts and checksum without passages of earlier documents."""
+    return repeated_passages.remove_repeated(read_table(spark, root, "documents")).drop("kept_text")
