@@ -1,9 +1,11 @@
 """Token ids of whole texts, encoding each distinct word once per worker.
 
-Tokenizers cost far more per word than a dictionary lookup, and words repeat. A byte-level
-pre-tokenizer never joins text across a single space between two other characters, so the ids
-of a text are the ids of its space-led words in order. Tokenizers of another kind encode
-whole texts. Strings of special tokens inside a text are ordinary text.
+Tokenizers cost far more per word than a dictionary lookup, and words repeat. Byte-level
+tokenizers first split a text by kinds of characters, and no token reaches over the end of a run
+of letters and digits, or over the start of a space-led one. So the ids of a text are those of
+its words and of what stands between them, in order. Where Unicode normalisation could join
+characters over such an end, and for tokenizers of another kind, whole texts are encoded.
+Strings of special tokens inside a text are ordinary text.
 """
 
 from __future__ import annotations
@@ -13,17 +15,20 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
+from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
 
-SINGLE_SPACE = re.compile("(?<=[^ ]) (?=[^ ])")
-#: Distinct words remembered per worker (about 200 bytes each), then forgotten together.
-REMEMBERED = 600_000
-#: Longer texts are cut at a word boundary and encoded part by part.
-PART_CHARS = 1 << 20
+#: A word with the space before it, or other characters up to the next such word.
+PIECE = re.compile(r" ?[^\W_]+|(?:(?! [^\W_])[\W_])+[^\W_]*")
+#: Distinct pieces remembered per worker (about 200 bytes each), then forgotten together.
+REMEMBERED = 1_500_000
+#: Pieces of a text that are looked up together.
+TOGETHER = 1 << 16
 
 
-def _splits_at_spaces(config: dict) -> bool:
+def _splits_by_kind(config: dict) -> bool:
     found = json.dumps(config.get("pre_tokenizer"))
     return '"ByteLevel"' in found and '"add_prefix_space": true' not in found
 
@@ -34,36 +39,30 @@ class TextEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.by_word = _splits_at_spaces(json.loads(self.tokenizer.to_str()))
+        self.by_word = _splits_by_kind(json.loads(self.tokenizer.to_str()))
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield array("I", e.ids).tobytes()
 
-    def _parts(self, text: str) -> Iterator[tuple[str, bool]]:
-        """The text in parts cut before a single space, and whether a part opens the text."""
-        at = 0
-        while len(text) - at > PART_CHARS and (cut := SINGLE_SPACE.search(text, at + PART_CHARS)):
-            yield text[at: cut.start()], at == 0
-            at = cut.end()
-        yield text[at:], at == 0
-
     def encode(self, text: str) -> bytes:
         """The ids of one text."""
-        if not self.by_word:
+        if not self.by_word or not is_normalized("NFC", text):
             return next(self._ids([text]))
+        pieces = (m[0] for m in PIECE.finditer(text)) if len(text) > TOGETHER else iter(PIECE.findall(text))
         out = []
-        for part, opens in self._parts(text):
-            words = SINGLE_SPACE.split(part) if "  " in part else part.split(" ")
-            if opens:
-                out += self._ids(words[:1])
-                words = words[1:]
+        while some := list(islice(pieces, TOGETHER)):
             if len(self.known) > REMEMBERED:
                 self.known = {}
-            if new := list(set(words).difference(self.known)):
-                self.known.update(zip(new, self._ids([" " + w for w in new])))
-            out += map(self.known.__getitem__, words)
+            found = list(map(self.known.get, some))
+            if None in found:
+                missing = [i for i, ids in enumerate(found) if ids is None]
+                new = list({some[i] for i in missing})
+                self.known.update(zip(new, self._ids(new)))
+                for i in missing:
+                    found[i] = self.known[some[i]]
+            out.append(b"".join(found))
         return b"".join(out)
 
 
