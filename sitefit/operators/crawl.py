@@ -22,7 +22,6 @@ from sitefit import config
 from sitefit.config import CrawlConfig
 from sitefit.functions import text as T
 from sitefit.functions.html import page_parts
-from sitefit.sources.tables import spread_for_cpu
 
 
 def current_fetches(site_pages: DataFrame) -> DataFrame:
@@ -77,29 +76,21 @@ def with_page_parts(pages: DataFrame, url: str = "url", html: str = "html") -> D
 def current_pages(site_pages: DataFrame) -> DataFrame:
     """One row per URL: its current fetch, parsed when usable (text, n_chars, links), no html.
 
-    Usable bodies are parsed where they are read, before any shuffle, so the parse runs as
-    wide as the scan and the latest-fetch reduction moves clean text and links rather than
-    html. A re-fetched URL has each usable body parsed; only the latest fetch is kept.
+    The latest fetch of each URL is chosen first, so superseded bodies are never parsed. The
+    shuffle that chooses it also spreads the parsing over the cluster.
     """
     ok = T.http_ok("http_status", "html")
-    fetches = site_pages.select(
-        "url", "page_id", "fetched_at", "http_status", ok.alias("ok"),
-        F.when(ok, F.col("html")).alias("html"),
-    )
-    parsed = with_page_parts(spread_for_cpu(fetches)).drop("html")
-    best = parsed.groupBy("url").agg(
-        F.max(F.struct("fetched_at", "page_id", "http_status", "ok", "text", "links")).alias("f")
-    )
-    return best.select(
-        "url", "f.page_id", "f.fetched_at", "f.http_status", "f.ok", "f.text",
-        F.length("f.text").cast("int").alias("n_chars"), "f.links",
-    )
+    latest = site_pages.groupBy("url").agg(F.max(F.struct(
+        "fetched_at", "page_id", "http_status", ok.alias("ok"), F.when(ok, F.col("html")).alias("html"))).alias("f"))
+    parsed = with_page_parts(latest.select("url", "f.*"))
+    return parsed.select("url", "page_id", "fetched_at", "http_status", "ok", "text",
+                         F.length("text").cast("int").alias("n_chars"), "links")
 
 
 def page_clean_text(site_pages: DataFrame) -> DataFrame:
     """Clean text of every fetch that has a body."""
     pages = site_pages.where(F.col("html").isNotNull()).select("page_id", "url", "html")
-    return with_page_parts(spread_for_cpu(pages)).select("page_id", "url", "text")
+    return with_page_parts(pages).select("page_id", "url", "text")
 
 
 def depth_columns(n_chars, cfg: CrawlConfig = config.DEFAULT_CRAWL) -> dict:

@@ -110,13 +110,16 @@ class LiveModelLadder:
 
     The first success wins; an error whose text marks an exhausted quota defers this row and
     every later row of the partition (the partition's circuit breaker); any other error
-    moves to the next model; when all fail the last error is reported. Errors come back as
+    moves to the next model, as does an empty or unreadable response; when all fail the last
+    error is reported. ``pause_seconds`` is the pause between rows over the whole job:
+    each of the ``callers`` partitions waits that long times their number after every row. Errors come back as
     rows, never as task failures, so a retried task does not lose finished rows.
     """
 
     client_factory: Callable[[], Callable[[str, str], str]]
     models: Sequence[str]
     pause_seconds: float = 0.0
+    callers: int = 8
     quota_markers: Sequence[str] = config.QUOTA_MARKERS
     all_failed_prefix: str = config.DEFAULT_ENRICH.all_failed_prefix
 
@@ -133,6 +136,8 @@ class LiveModelLadder:
                     for i, model in enumerate(self.models, start=1):
                         try:
                             report = client(model, prompt)
+                            if not isinstance(report, str) or not report.strip():
+                                raise ValueError("unreadable model response")
                             status, rank = "ok", i
                             break
                         except Exception as exc:
@@ -144,14 +149,14 @@ class LiveModelLadder:
                         report = self.all_failed_prefix + (last_error or "")
                     if status == "deferred":
                         report = None
-                    if self.pause_seconds and status == "ok":
-                        time.sleep(self.pause_seconds)
+                    if self.pause_seconds:
+                        time.sleep(self.pause_seconds * self.callers)
                 out.append((int(row_id), status, rank, report))
             yield pd.DataFrame(out, columns=["row_id", "status", "model_rank", "report"])
 
     def outcomes(self, requests: DataFrame) -> DataFrame:
         """Outcome per request (``row_id``, ``prompt``), calling the models in row_id order."""
-        ordered = requests.select("row_id", "prompt").sortWithinPartitions("row_id")
+        ordered = requests.select("row_id", "prompt").repartition(self.callers, "row_id").sortWithinPartitions("row_id")
         return ordered.mapInPandas(self._run_partition, OUTCOME_TYPE).withColumn(
             "run_id", F.lit(None).cast("long"))
 

@@ -96,17 +96,15 @@ def stale_results(master: DataFrame, results: DataFrame, site_pages: DataFrame)
     """Classified rows whose site was fetched again, usably, after their result was written.
 
     These rows carry a label computed from older pages: the queue for re-enrichment. The
-    current result per row and the latest fetch per URL are both partial ``max(struct)``
-    aggregates; the fetch side keeps only a usable flag, never the page body.
+    current result per row and the latest usable fetch per URL are both partial aggregates. A
+    later failed fetch doesn't hide a usable one.
     """
     cur = results.groupBy("row_id").agg(F.max(F.struct(
         "run_id", "batch_id", "result_id", "status", "label", "written_at")).alias("r"))
     classified = cur.where(F.col("r.status") == "ok").select(
         "row_id", F.col("r.label").alias("label"), F.col("r.written_at").alias("written_at"))
-    latest = site_pages.groupBy("url").agg(F.max(F.struct(
-        "fetched_at", "page_id", T.http_ok("http_status", "html").alias("ok"))).alias("f"))
-    fetches = latest.select("url", F.col("f.fetched_at").alias("last_fetch"),
-                            F.col("f.ok").alias("ok"))
+    fetches = site_pages.where(T.http_ok("http_status", "html")).groupBy("url").agg(
+        F.max("fetched_at").alias("last_fetch"))
     rows = master.select("row_id", "url").join(classified, "row_id").join(fetches, "url")
-    return rows.where(F.col("ok") & (F.col("last_fetch") > F.col("written_at"))).select(
+    return rows.where(F.col("last_fetch") > F.col("written_at")).select(
         "row_id", "url", "label", "written_at", "last_fetch")

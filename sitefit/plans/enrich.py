@@ -20,6 +20,8 @@ from sitefit.plans.crawl import Crawl
 from sitefit.sources import versions
 from sitefit.sources.tables import materialize, new_work_dir, path_exists, read_table
 
+RESULTS_SCHEMA = ("result_id long, row_id long, status string, label string, report string, "
+                  "written_at timestamp, run_id int, batch_id int")
 WRITTEN_STATUSES = ("ok", "fetch_error", "gated", "model_error")
 
 
@@ -55,60 +57,62 @@ def requests_for(pending: DataFrame, documents: DataFrame, profiles: DataFrame,
     return pending.join(prompts, pending["url"] == prompts["__url"]).select("row_id", "prompt")
 
 
+def stored_results(spark: SparkSession, results_dir: str) -> DataFrame | None:
+    """The results that earlier runs and batches finished writing, if there is a folder."""
+    if not path_exists(spark, results_dir):
+        return None
+    return spark.read.schema(RESULTS_SCHEMA).parquet(results_dir)
+
+
 def enrich_pending(spark: SparkSession, root: str, backend=None, table: str | None = None,
-                   results_dir: str | None = None, profile_id: int = 1) -> DataFrame:
-    """Crawl, gate, classify and write back every pending crawlable row (one run, one batch).
+                   results_dir: str | None = None, profile_id: int = 1, batches: int = 1) -> DataFrame:
+    """Crawl, gate, classify and write back every pending crawlable row.
+
+    The job continues from the latest version in ``table`` and from the results in
+    ``results_dir``, so finished rows are neither crawled nor sent to the model again. Results
+    are saved after each of ``batches`` parts of the work: a stopped run loses one part at most.
 
     Output: the new master version, with ``status`` (this run's outcome; null for rows that
     were not pending). Rows that are skipped, deferred or not attempted keep their values and
     stay pending for the next run.
     """
-    crawl = Crawl.from_root(spark, root)
-    pending = _pending_rows(crawl)
     work = new_work_dir(spark, "enrich")
+    table, results_dir = table or f"{work}/master", results_dir or f"{work}/results"
+    written = versions.latest_version(spark, table)
+    master = read_table(spark, root, "master_entries") if written is None else versions.read_version(spark, table, written)
+    if (earlier := stored_results(spark, results_dir)) is not None:
+        master = materialize(RS.apply_results(master, earlier), f"{work}/resumed")
+    crawl = Crawl(spark, master.where(TX.is_pending("label")), read_table(spark, root, "site_pages"))
+    pending = _pending_rows(crawl)
+    run_id = versions.next_number(spark, results_dir, "run_id")
     if backend is None:
         backend = E.RecordedModelCalls(read_table(spark, root, "model_attempts"))
-        outcomes = backend.outcomes(pending)
+        requests = pending
     else:
-        profiles = read_table(spark, root, "candidate_profiles")
-        outcomes = backend.outcomes(requests_for(pending, crawl.documents, profiles, profile_id))
-    # Model calls have side effects (and cost): write their outcomes once before any reuse.
-    outcomes = materialize(outcomes, f"{work}/outcomes")
-    resolved = materialize(
-        E.resolve_outcome(pending, crawl.fetched, crawl.documents, outcomes)
-        .select("row_id", "status", "label", "report"),
-        f"{work}/resolved",
-    )
-
-    results_dir = results_dir or f"{work}/results"
-    run_id, batch_id = next_run_id(spark, results_dir), 1
-    written_at = datetime.now(timezone.utc).replace(tzinfo=None)
-    results = resolved.where(F.col("status").isin(list(WRITTEN_STATUSES))).select(
-        F.col("row_id").alias("result_id"), "row_id", "status", "label", "report",
-        F.lit(written_at).alias("written_at"),
-    )
-    batch_path = f"{results_dir}/run_id={run_id}/batch_id={batch_id}"
-    results.write.mode("errorifexists").parquet(batch_path)
-    stored = spark.read.parquet(results_dir)
-
-    table = table or f"{work}/master"
-    version = versions.write_version(RS.apply_results(crawl.master, stored), table)
+        requests = requests_for(pending, crawl.documents, read_table(spark, root, "candidate_profiles"), profile_id)
+
+    status = None
+    for batch_id in range(1, batches + 1):
+        in_batch = F.pmod(F.xxhash64("row_id"), F.lit(batches)) == batch_id - 1
+        rows = pending.where(in_batch)
+        # Model calls have side effects (and cost): write their outcomes once before any reuse.
+        outcomes = materialize(backend.outcomes(requests.where(in_batch)), f"{work}/outcomes/{batch_id}")
+        resolved = materialize(
+            E.resolve_outcome(rows, crawl.fetched, crawl.documents, outcomes)
+            .select("row_id", "status", "label", "report"), f"{work}/resolved/{batch_id}")
+        written_at = datetime.now(timezone.utc).replace(tzinfo=None)
+        resolved.where(F.col("status").isin(list(WRITTEN_STATUSES))).select(
+            F.col("row_id").alias("result_id"), "row_id", "status", "label", "report",
+            F.lit(written_at).alias("written_at"),
+        ).write.mode("errorifexists").parquet(f"{results_dir}/run_id={run_id}/batch_id={batch_id}")
+        found = resolved.select(F.col("row_id").alias("__rid"), "status")
+        status = found if status is None else status.unionByName(found)
+
+    version = versions.write_version(RS.apply_results(master, stored_results(spark, results_dir)), table)
     new_master = versions.read_version(spark, table, version)
-    status = resolved.select(F.col("row_id").alias("__rid"), "status")
     return new_master.join(status, new_master["row_id"] == status["__rid"], "left").drop("__rid")
 
 
-def next_run_id(spark: SparkSession, results_dir: str) -> int:
-    """1 for a new results folder, else one more than the largest run already written.
-
-    Earlier runs are never overwritten, so a rerun over the same folder keeps its history.
-    """
-    if not path_exists(spark, results_dir):
-        return 1
-    runs = spark.read.parquet(results_dir).agg(F.max("run_id")).first()[0]
-    return int(runs or 0) + 1
-
-
 def _labelled_pages(crawl: Crawl) -> DataFrame:
     """Master rows with their home page's clean text, for rows whose fetch was usable."""
     pages = crawl.home.select(F.col("url").alias("__url"), "text")

@@ -108,12 +108,9 @@ WITH cur AS (
   QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY run_id DESC, batch_id DESC,
                              result_id DESC, status DESC, label DESC, written_at DESC) = 1),
 f AS (
-  SELECT url, fetched_at AS last_fetch,
-         coalesce(http_status BETWEEN 200 AND 299 AND html IS NOT NULL, false) AS ok
-  FROM site_pages
-  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC,
-                             ok DESC) = 1)
+  SELECT url, max(fetched_at) AS last_fetch FROM site_pages
+  WHERE http_status BETWEEN 200 AND 299 AND html IS NOT NULL GROUP BY url)
 SELECT m.row_id, m.url, cur.label, cur.written_at, f.last_fetch
 FROM master_entries m JOIN cur USING (row_id) JOIN f ON f.url = m.url
-WHERE cur.status = 'ok' AND f.ok AND f.last_fetch > cur.written_at
+WHERE cur.status = 'ok' AND f.last_fetch > cur.written_at
 """

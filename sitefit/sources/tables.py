@@ -78,18 +78,6 @@ def materialize_bucketed(df: DataFrame, path: str, key: str) -> DataFrame:
     return spark.table(name)
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
-
-    CPU-heavy Python stages (HTML parsing) on a small or single-row-group input would
-    otherwise run in one task; an input that already has enough partitions is left as is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm

@@ -1,8 +1,9 @@
 """Numbered, immutable table versions on any Hadoop-compatible file system.
 
 A versioned table is a folder holding ``v=1``, ``v=2``, ... sub-folders of Parquet. A new
-version is written with ``errorifexists``, so an existing version is never changed and two
-writers racing for the same number cannot both succeed. Destructive updates (reset,
+version is written with ``errorifexists`` under a number past every existing folder, finished
+or not, so an existing version is never changed and an interrupted write blocks no later one.
+One writer at a time: the check isn't atomic on every file system. Destructive updates (reset,
 write-back, merge) write a new version instead of overwriting what they read, which also
 avoids reading and overwriting one path in the same job.
 """
@@ -39,6 +40,13 @@ def list_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(found)
 
 
+def next_number(spark: SparkSession, folder: str, prefix: str) -> int:
+    """One more than the highest ``<prefix>=N`` sub-folder, finished or not; 1 for a new folder."""
+    fs, hpath = _fs_and_path(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return max((int(m[1]) for n in names if (m := re.fullmatch(rf"{prefix}=(\d+)", n))), default=0) + 1
+
+
 def latest_version(spark: SparkSession, table: str) -> int | None:
     versions = list_versions(spark, table)
     return versions[-1] if versions else None
@@ -51,7 +59,7 @@ def version_path(table: str, version: int) -> str:
 def write_version(df: DataFrame, table: str) -> int:
     """Write ``df`` as the next version of ``table`` and return its number."""
     spark = df.sparkSession
-    nxt = (latest_version(spark, table) or 0) + 1
+    nxt = next_number(spark, table, "v")
     df.write.mode("errorifexists").parquet(version_path(table, nxt))
     return nxt
 

@@ -7,7 +7,8 @@ nothing. The current fetch of a URL is the newest appended row; reading it is th
 partial ``max`` aggregate the crawl uses. Comparing against the cache reads only its key
 columns (url, fetched_at, page_id), never the page bodies.
 
-A replayed batch overwrites its own folder with the same rows, and the stream checkpoint
+A replayed batch is compared with the other batches only and overwrites its own folder with
+the same rows, and the stream checkpoint
 records consumed source files, so restarts neither lose nor repeat fetches.
 """
 
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sitefit.functions import text as T
 from sitefit.sources.tables import path_exists
@@ -35,17 +37,19 @@ def latest_per_url(fetches: DataFrame) -> DataFrame:
 class PageCache:
     table: str
 
-    def _keys(self, spark: SparkSession) -> DataFrame | None:
+    def _keys(self, spark: SparkSession, schema: StructType, batch_id: int) -> DataFrame | None:
+        """The newest cached fetch of each URL, from all batches but ``batch_id``."""
         if not path_exists(spark, self.table):
             return None
-        cached = spark.read.parquet(self.table).select("url", "fetched_at", "page_id")
+        stored = spark.read.schema(StructType([*schema, StructField("batch", LongType())])).parquet(self.table)
+        cached = stored.where(F.col("batch") != batch_id).select("url", "fetched_at", "page_id")
         return cached.groupBy(F.col("url").alias("__url")).agg(
             F.max(F.struct("fetched_at", "page_id")).alias("__have"))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = latest_per_url(batch.select(*FETCH_COLUMNS))
-        keys = self._keys(spark)
+        keys = self._keys(spark, fresh.schema, batch_id)
         if keys is not None:
             j = fresh.join(keys, fresh["url"] == keys["__url"], "left")
             newer = F.col("__have").isNull() | (

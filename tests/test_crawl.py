@@ -1,139 +1,113 @@
-"""The crawl jobs against a brute-force, one-seed-at-a-time crawl over the same tables."""
+"""The crawl jobs on small made-up sites with the expected results written out."""
 
-from urllib.parse import urljoin, urlparse
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from conftest import assert_same, rows_of
-from sitefit import config
-from sitefit.functions.html import parse_page, resolve_link
+from sitefit.functions.html import resolve_link
 from sitefit.operators.crawl import site_key
 from sitefit.plans import crawl as CP
+from sitefit.sources.tables import new_work_dir, table_path
 
-RULES = config.LinkRules()
-CFG = config.DEFAULT_CRAWL
-
-
-def clean(raw: str) -> str:
-    """Whitespace normalization with Python's own string methods."""
-    pieces = []
-    for line in raw.splitlines():
-        for chunk in line.strip().split("  "):
-            if chunk.strip():
-                pieces.append(chunk.strip())
-    return "\n".join(pieces)
-
-
-def load(root, as_of=None):
-    master = pq.read_table(f"{root}/master_entries.parquet").to_pylist()
-    pages = pq.read_table(f"{root}/site_pages.parquet").to_pylist()
-    if as_of is not None:
-        pages = [p for p in pages if p["fetched_at"] is not None and p["fetched_at"] <= as_of]
-    current = {}
-    for p in sorted(pages, key=lambda p: (p["fetched_at"], p["page_id"])):
-        current[p["url"]] = p
-    return master, current
-
-
-def ok(fetch):
-    return (fetch is not None and fetch["http_status"] is not None
-            and 200 <= fetch["http_status"] <= 299 and fetch["html"] is not None)
-
-
-def brute_crawl(root, as_of=None):
-    master, current = load(root, as_of)
-    seeds = sorted({m["url"] for m in master if m["url"] is not None and "http" in m["url"]})
-    docs, tops, depth = {}, {}, {}
-    for url in seeds:
-        fetch = current.get(url)
-        if not ok(fetch):
-            docs[url] = (None, 0)
-            continue
-        parts = parse_page(fetch["html"])
-        text = clean(parts["raw_text"])
-        n = len(text)
-        head = f"--- CONTEÚDO DA HOME PAGE ({url}) ---\n{text}\n"
-        depth[url] = "short" if n < 1000 else ("normal" if n <= 5000 else "long")
-        if n > 5000:
-            docs[url] = (head[:15000], 0)
-            continue
-        k = 3 if n < 1000 else 2
-        chosen, sections = [], []
-        for pos, link in enumerate(parts["links"], start=1):
-            if len(chosen) >= k:
-                break
-            href, anchor = link["href"], link["anchor"].strip().lower()
-            try:
-                urlparse(href)
-                target = urljoin(url, href)
-                parsed = urlparse(target)
-            except ValueError:
-                continue
-            if target == url or href.startswith("#") or not anchor:
-                continue
-            if any(parsed.netloc.endswith(d) for d in RULES.blocked_domains):
-                continue
-            if any(parsed.path.lower().endswith(e) for e in RULES.blocked_extensions):
-                continue
-            keep = any(w in anchor for w in RULES.keywords) or any(
-                w in href.lower() for w in RULES.keywords)
-            if not keep and n < 1000:
-                keep = len(anchor) > 2 and not any(t in anchor for t in RULES.stop_terms)
-            if not keep or target in [c[1] for c in chosen]:
-                continue
-            sub = current.get(target)
-            if not ok(sub):
-                continue
-            sub_text = clean(parse_page(sub["html"])["raw_text"])
-            if len(sub_text) > 200:
-                chosen.append((pos, target, anchor))
-                sections.append(
-                    f"\n--- CONTEÚDO EXTRA ({anchor.upper()}) ---\nLink: {target}\n{sub_text}")
-        tops[url] = chosen
-        docs[url] = ((head + "\n".join(sections))[:25000], len(chosen))
-    return docs, tops, depth
-
-
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def crawl_case(request, spark):
-    import os
-    root = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    return root, brute_crawl(root)
-
-
-def test_documents_match_bruteforce(spark, crawl_case):
-    root, (docs, _, _) = crawl_case
-    got = {r["url"]: (r["document"], r["n_subpages"])
-           for r in CP.assemble_site_document(spark, root).collect()}
-    assert got.keys() == docs.keys()
-    for url, want in docs.items():
-        assert got[url] == want, url
-
-
-def test_top_links_match_bruteforce(spark, crawl_case):
-    root, (_, tops, _) = crawl_case
-    got = {}
-    for r in CP.top_links_per_page(spark, root).collect():
-        got.setdefault(r["url"], []).append((r["slot"], r["pos"], r["target"], r["anchor"]))
-    want = {u: [(i + 1, p, t, a) for i, (p, t, a) in enumerate(c)] for u, c in tops.items() if c}
-    assert {u: sorted(v) for u, v in got.items()} == want
-
-
-def test_depth_classes_match_bruteforce(spark, crawl_case):
-    root, (_, _, depth) = crawl_case
-    got = {r["url"]: r["depth"] for r in CP.page_depth_class(spark, root).collect()}
-    assert got == depth
-
-
-def test_extraction_audit_statuses(spark, crawl_case):
-    root, (docs, _, _) = crawl_case
-    for r in CP.extraction_audit(spark, root).collect():
-        doc = docs[r["url"]][0]
-        want = "failed" if not doc else ("thin" if len(doc) < 200 else "ok")
-        assert r["status"] == want
-        assert r["n_chars"] == (len(doc) if doc else 0)
-        assert r["preview"] == (doc[:500] if doc is not None else None)
+HOME = "https://lab.example/"
+LONG = "https://long.example/"
+FAILED = "https://down.example/"
+FILL = "word " * 60
+
+
+def page(body):
+    return f"<html><body>{body}</body></html>"
+
+
+# Made-up pages. The home page is short, so up to three sub-pages are followed.
+LINKS = (
+    '<nav><a href="/menu">Research menu</a></nav>'
+    '<a href="/research">Research</a>'
+    '<a href="/research">Research again</a>'
+    '<a href="/thin">Projects</a>'
+    '<a href="#top">Research top</a>'
+    '<a href="/cv.pdf">Research CV</a>'
+    '<a href="http://[bad">Research bad</a>'
+    '<a href="/gone">Publications</a>'
+    '<a href="pubs">Publications</a>'
+)
+PAGES = [
+    (1, HOME, 1, 200, page("<p>Old home</p>")),
+    (2, HOME, 2, 200, page("<script>x()</script><p>Ana   Lab</p>" + LINKS)),
+    (3, "https://lab.example/research", 1, 200, page(f"<p>{FILL}</p>")),
+    (4, "https://lab.example/thin", 1, 200, page("<p>thin</p>")),
+    (5, "https://lab.example/gone", 1, 404, None),
+    (6, "https://lab.example/pubs", 1, 200, page(f"<p>{FILL}end</p>")),
+    (7, LONG, 1, 200, page("<p>" + "x" * 6000 + '</p><a href="/research">Research</a>')),
+    (8, FAILED, 1, 500, "<p>error</p>"),
+]
+
+
+@pytest.fixture(scope="module")
+def site(spark):
+    """A folder with three seeds, a row without a site, and their pages."""
+    root = new_work_dir(spark, "crawl-test")
+    spark.createDataFrame([(i, u, None) for i, u in enumerate([HOME, LONG, FAILED, "tbd", None, HOME])],
+                          "row_id long, url string, label string").write.parquet(table_path(root, "master_entries"))
+    spark.createDataFrame([(i, u, datetime(2024, 1, day), status, None, "text/html", html)
+                           for i, u, day, status, html in PAGES],
+                          "page_id long, url string, fetched_at timestamp, http_status int, error string, "
+                          "content_type string, html string").write.parquet(table_path(root, "site_pages"))
+    return root
+
+
+def test_page_clean_text_drops_scripts_and_joins_lines(spark, site):
+    got = {r["page_id"]: r["text"] for r in CP.page_clean_text(spark, site).collect()}
+    assert got[1] == "Old home"
+    assert got[2].startswith("Ana\nLab") and "x()" not in got[2] and "menu" not in got[2]
+    assert 5 not in got
+
+
+def test_links_come_from_the_latest_page_without_menus(spark, site):
+    got = [(r["pos"], r["href"]) for r in CP.extract_links(spark, site).where(f"url = '{HOME}'").orderBy("pos").collect()]
+    assert got == list(enumerate(
+        ["/research", "/research", "/thin", "#top", "/cv.pdf", "http://[bad", "/gone", "pubs"], start=1))
+
+
+def test_links_resolve_against_the_seed(spark, site):
+    got = {r["href"]: r["target"] for r in CP.resolve_links(spark, site).where(f"url = '{HOME}'").collect()}
+    assert got["pubs"] == "https://lab.example/pubs" and got["/research"] == "https://lab.example/research"
+    assert got.get("http://[bad") is None
+
+
+def test_only_relevant_links_are_followed(spark, site):
+    got = [r["pos"] for r in CP.select_relevant_links(spark, site).where(f"url = '{HOME}'").orderBy("pos").collect()]
+    assert got == [1, 2, 3, 7, 8]
+
+
+def test_joined_subpages_are_usable_and_substantial(spark, site):
+    got = {r["pos"] for r in CP.join_subpages(spark, site).where(f"url = '{HOME}'").collect()}
+    assert got == {1, 2, 8}
+
+
+def test_chosen_subpages_are_distinct_and_in_order(spark, site):
+    got = [(r["url"], r["slot"], r["target"]) for r in CP.top_links_per_page(spark, site).orderBy("slot").collect()]
+    assert got == [(HOME, 1, "https://lab.example/research"), (HOME, 2, "https://lab.example/pubs")]
+
+
+def test_crawl_sites_builds_one_document_per_seed(spark, site):
+    got = {r["url"]: r for r in CP.crawl_sites(spark, site).collect()}
+    assert set(got) == {HOME, LONG, FAILED}
+    assert (got[HOME]["depth"], got[HOME]["n_subpages"]) == ("short", 2)
+    text = got[HOME]["document"]
+    assert text.startswith(f"--- CONTEÚDO DA HOME PAGE ({HOME}) ---\nAna\nLab")
+    assert "--- CONTEÚDO EXTRA (RESEARCH) ---\nLink: https://lab.example/research\nword" in text
+    assert text.endswith("word end")
+    assert (got[LONG]["depth"], got[LONG]["n_subpages"]) == ("long", 0)
+    assert not got[FAILED]["ok"] and got[FAILED]["document"] is None
+
+
+def test_depth_and_audit(spark, site):
+    assert {r["url"]: r["depth"] for r in CP.page_depth_class(spark, site).collect()} == {HOME: "short", LONG: "long"}
+    audit = {r["url"]: r["status"] for r in CP.extraction_audit(spark, site).collect()}
+    assert audit == {HOME: "ok", LONG: "ok", FAILED: "failed"}
 
 
 def test_frontier_counts_each_url_once(spark, root):
@@ -145,11 +119,9 @@ def test_frontier_counts_each_url_once(spark, root):
     assert abs(sum(r["share"] for r in load_rows) - 1.0) < 1e-9
 
 
-def test_unfetched_frontier_has_no_usable_fetch(spark, root):
-    _, current = load(root)
-    for r in CP.unfetched_frontier(spark, root).collect():
-        assert not ok(current.get(r["url"]))
-        assert (r["attempts"] == 0) == (r["url"] not in current)
+def test_unfetched_frontier_lists_failed_and_never_fetched_urls(spark, site):
+    got = {r["url"]: r["attempts"] for r in CP.unfetched_frontier(spark, site).collect()}
+    assert got == {FAILED: 1, "https://lab.example/gone": 1}
 
 
 def test_fetch_pages_matches_sql(spark, root):
@@ -196,18 +168,7 @@ def test_site_key_ignores_spelling_only(spark):
     assert keys[5] is None
 
 
-def test_site_document_changes_match_two_bruteforce_crawls(spark, crawl_case):
-    root, (after, _, _) = crawl_case
-    written = [r["written_at"] for r in pq.read_table(f"{root}/result_log.parquet").to_pylist()
-               if r["written_at"] is not None]
-    before, _, _ = brute_crawl(root, max(written))
-    want = {}
-    for url, (doc_after, _) in after.items():
-        doc_before = before[url][0]
-        if doc_before is not None and doc_after is not None:
-            want[url] = "unchanged" if doc_before == doc_after else "changed"
-        else:
-            want[url] = "new" if doc_after is not None else ("lost" if doc_before is not None else "none")
-    got = {r["url"]: r["status"] for r in CP.site_document_changes(spark, root).collect()}
-    assert got == want
-    assert len(set(want.values())) > 1
+def test_site_document_changes_compare_two_states_of_the_log(spark, site):
+    at = int(datetime(2024, 1, 1, 12).timestamp() * 1e6)
+    got = {r["url"]: r["status"] for r in CP.site_document_changes(spark, site, at).collect()}
+    assert got == {HOME: "changed", LONG: "unchanged", FAILED: "none"}

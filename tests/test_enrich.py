@@ -62,9 +62,9 @@ def test_live_ladder_fallback_quota_and_failures(spark):
         ("m1", "p3"): "500 internal error", ("m2", "p3"): "503 unavailable",
         ("m1", "p4"): "429 RESOURCE EXHAUSTED",
     }
-    ladder = E.LiveModelLadder(lambda: scripted_client(script), ["m1", "m2"])
+    ladder = E.LiveModelLadder(lambda: scripted_client(script), ["m1", "m2"], callers=1)
     requests = spark.createDataFrame([(1, "p1"), (2, "p2"), (3, "p3"), (4, "p4"), (5, "p5")],
-                                     "row_id long, prompt string").coalesce(1)
+                                     "row_id long, prompt string")
     got = {r["row_id"]: (r["status"], r["model_rank"], r["report"])
            for r in ladder.outcomes(requests).collect()}
     assert got[1] == ("ok", 1, "Final: Fit Alto")
@@ -119,11 +119,39 @@ def test_enrich_pending_writes_back_only_processed_rows(spark, root):
     assert out.where(F.col("status") == "ok").count() > 0
 
 
-def test_second_run_over_the_same_results_folder_keeps_the_first(spark, root, tmp_path):
-    results = str(tmp_path / "results")
-    N.enrich_pending(spark, root, results_dir=results).count()
-    first = spark.read.parquet(results).count()
-    N.enrich_pending(spark, root, results_dir=results).count()
-    stored = spark.read.parquet(results)
-    assert sorted(r[0] for r in stored.select("run_id").distinct().collect()) == [1, 2]
-    assert stored.where("run_id = 1").count() == first
+class CountingBackend:
+    """Recorded calls that also remember which rows were asked for; can stop after some batches."""
+
+    def __init__(self, attempts, batches=None):
+        self.calls, self.asked, self.batches = E.RecordedModelCalls(attempts), [], batches
+
+    def outcomes(self, requests):
+        if self.batches is not None and len(self.asked) == self.batches:
+            raise RuntimeError("stopped")
+        self.asked.append({r[0] for r in requests.select("row_id").collect()})
+        return self.calls.outcomes(requests)
+
+
+def test_a_stopped_run_keeps_its_batches_and_the_next_asks_only_for_the_rest(spark, root, tmp_path):
+    attempts = spark.read.parquet(f"{root}/model_attempts.parquet")
+    table, results = str(tmp_path / "master"), str(tmp_path / "results")
+    first = CountingBackend(attempts, batches=1)
+    with pytest.raises(RuntimeError, match="stopped"):
+        N.enrich_pending(spark, root, first, table, results, batches=2)
+    finished = {r[0] for r in spark.read.parquet(results).where("status IN ('ok')").select("row_id").collect()}
+    assert finished
+    second = CountingBackend(attempts)
+    N.enrich_pending(spark, root, second, table, results, batches=2)
+    assert not finished & set().union(*second.asked)
+    done = {r[0] for r in spark.read.parquet(results).where("status = 'ok'").select("row_id").collect()}
+    third = CountingBackend(attempts)
+    N.enrich_pending(spark, root, third, table, results)
+    assert not done & set().union(*third.asked)
+
+
+def test_unreadable_responses_are_errors(spark):
+    def client():
+        return lambda model, prompt: None if model == "m1" else " "
+    ladder = E.LiveModelLadder(client, ["m1", "m2"])
+    row = ladder.outcomes(spark.createDataFrame([(1, "p")], "row_id long, prompt string")).first()
+    assert (row["status"], row["report"]) == ("model_error", config.DEFAULT_ENRICH.all_failed_prefix + "unreadable model response")
