@@ -55,32 +55,32 @@ def write_flat(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> Dat
     return docs.mapInArrow(write, "path string, n_ids long, nth long, doc_id long")
 
 
-def scan_blocks(files: DataFrame, end_id: int) -> DataFrame:
+def scan_blocks(files: DataFrame, end_id: int, block_ids: int = BLOCK_IDS) -> DataFrame:
     """Positions of ``end_id`` in each block of the files (``path``, ``n_ids``)."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, first in zip(*(c.to_pylist() for c in batch.columns)):
                 system, inner = locate(path)
                 with system.open_input_file(inner) as file:
-                    ids = np.frombuffer(file.read_at(2 * BLOCK_IDS, 2 * first), ID_TYPE)
+                    ids = np.frombuffer(file.read_at(2 * block_ids, 2 * first), ID_TYPE)
                 ends = np.flatnonzero(ids == end_id) + first
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([path]), pa.array([first]), pa.array([ends], pa.list_(pa.int64()))],
                     names=["path", "first", "ends"])
 
-    blocks = files.select("path", F.explode(F.sequence(F.lit(0), F.col("n_ids") - 1, F.lit(BLOCK_IDS))).alias("first"))
+    blocks = files.select("path", F.explode(F.sequence(F.lit(0), F.col("n_ids") - 1, F.lit(block_ids))).alias("first"))
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return blocks.repartition(tasks, "path", "first").mapInArrow(scan, "path string, first long, ends array<long>")
 
 
-def count_tokens(files: DataFrame, end_id: int) -> DataFrame:
+def count_tokens(files: DataFrame, end_id: int, block_ids: int = BLOCK_IDS) -> DataFrame:
     """``path``, ``nth``, ``start`` and ``n_tokens`` (without its end id) of each document.
 
     ``files`` has one row per file with its ``path`` and ``n_ids``, more than 0. Ids after a
     file's last separator belong to no finished document and are not counted.
     """
     spark = files.sparkSession
-    scanned = materialize(scan_blocks(files, end_id), new_work_dir(spark, "separators"))
+    scanned = materialize(scan_blocks(files, end_id, block_ids), new_work_dir(spark, "separators"))
     earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     carried = scanned.select("path", "first", F.size("ends").alias("n"), F.array_max("ends").alias("last"))
     carried = carried.select(
@@ -94,7 +94,7 @@ def count_tokens(files: DataFrame, end_id: int) -> DataFrame:
         (F.col("span.ends") - F.col("span.starts") - 1).alias("n_tokens"))
 
 
-def document_token_counts(docs: DataFrame, tokenizer: str, end_id: int,
+def document_token_counts(docs: DataFrame, tokenizer: str, end_id: int, block_ids: int = BLOCK_IDS,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Write all documents as flat token files and count each one's tokens by scanning them.
 
@@ -105,5 +105,5 @@ def document_token_counts(docs: DataFrame, tokenizer: str, end_id: int,
     folder = new_work_dir(spark, "flat-tokens")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     written = materialize(write_flat(docs, tokenizer, end_id, f"{folder}/files"), f"{folder}/listing")
-    counts = count_tokens(written.select("path", "n_ids").distinct(), end_id)
+    counts = count_tokens(written.select("path", "n_ids").distinct(), end_id, block_ids)
     return written.join(counts, ["path", "nth"]).select("doc_id", "n_tokens")
