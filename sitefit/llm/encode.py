@@ -4,7 +4,8 @@ Tokenizers cost far more per word than a dictionary lookup, and words repeat. By
 tokenizers first split a text by kinds of characters, and no token reaches over the end of a run
 of letters and digits, or over the start of a space-led one. So the ids of a text are those of
 its words and of what stands between them, in order. Where Unicode normalisation could join
-characters over such an end, and for tokenizers of another kind, whole texts are encoded.
+characters over such an end, or lower-casing adds one, and for tokenizers of another kind, whole
+texts are encoded.
 Strings of special tokens inside a text are ordinary text.
 """
 
@@ -22,6 +23,8 @@ from tokenizers import Tokenizer
 
 #: A word with the space before it, or other characters up to the next such word.
 PIECE = re.compile(r" ?[^\W_]+|(?:(?! [^\W_])[\W_])+[^\W_]*")
+#: The one letter whose lower case is more than letters: an i and a combining dot.
+DOTTED_I = "\u0130"
 #: Distinct pieces remembered per worker (about 200 bytes each), then forgotten together.
 REMEMBERED = 1_500_000
 #: Pieces of a text that are looked up together.
@@ -48,7 +51,7 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of one text."""
-        if not self.by_word or not is_normalized("NFC", text):
+        if not self.by_word or DOTTED_I in text or not is_normalized("NFC", text):
             return next(self._ids([text]))
         pieces = (m[0] for m in PIECE.finditer(text)) if len(text) > TOGETHER else iter(PIECE.findall(text))
         out = []

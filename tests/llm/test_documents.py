@@ -68,7 +68,7 @@ def by_id(df):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_by_word_encoding_equals_whole_texts(name):
     rng = random.Random(1)
-    parts = [*"ab1²½_. ,'\n\t’!?é", "  ", "\n\n", " a", "'s", "́", "가", "①", "Ⅷ", "😀", "​", "\xa0"]
+    parts = [*"ab1²½_. ,'\n\t’!?é", "  ", "\n\n", " a", "'s", "́", "가", "①", "Ⅷ", "İ", "😀", "​", "\xa0"]
     texts = [t or "" for t in TEXTS] + ["".join(rng.choices(parts, k=20)) for _ in range(5000)]
     encoder = TextEncoder(vocabulary(name))
     whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
