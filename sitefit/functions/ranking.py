@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitefit.sources.tables import new_work_dir
+from sitefit.sources.tables import materialize, new_work_dir
 
 DEFAULT_MAX_BUCKETS = 4096
 
@@ -73,3 +73,22 @@ def rank_sorted(df: DataFrame, order: list[Column], out: str, path: str | None =
         .withColumn(out, (F.col("__offset") + F.row_number().over(in_part)).cast("long"))
         .drop(part, "__offset")
     )
+
+
+def total_before(df: DataFrame, key: str, amount: str, out: str) -> DataFrame:
+    """Add ``out`` = the sum of ``amount`` over all rows with a smaller ``key`` (a unique column).
+
+    Sums run inside range partitions; the totals of earlier partitions, one row each, are added.
+    """
+    part = "__sum_part"
+    stored = materialize(df.repartitionByRange(key).withColumn(part, F.spark_partition_id()),
+                         new_work_dir(df.sparkSession, "total"))
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(part).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored.groupBy(part).agg(F.sum(amount).alias("__n")).select(
+        part, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    return (
+        stored.withColumn(out, F.coalesce(F.sum(amount).over(inside), F.lit(0)))
+        .join(F.broadcast(offsets), part)
+        .withColumn(out, F.col(out) + F.col("__offset")).drop(part, "__offset")
+    )

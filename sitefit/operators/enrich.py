@@ -164,7 +164,14 @@ class LiveModelLadder:
 def resolve_outcome(pending: DataFrame, fetched: DataFrame, documents: DataFrame,
                     outcomes: DataFrame, backend_configured: bool = True,
                     cfg: EnrichConfig = config.DEFAULT_ENRICH) -> DataFrame:
-    """Final status, label and report of each pending row, by the first matching rule."""
+    """Final status, label and report of each pending row, by the first matching rule.
+
+    Rows without a crawlable URL are skipped before the joins, where the many nulls and
+    placeholders would each meet in one task.
+    """
+    crawlable = TX.is_crawlable("url")
+    skipped = pending.where(~crawlable).select("row_id", F.lit("skipped").alias("status"), "label", "report")
+    pending = pending.where(crawlable)
     gate = gate_content(documents, backend_configured, cfg).select(
         F.col("url").alias("__gurl"), F.col("report").alias("__greport"))
     fetch = fetched.select(F.col("url").alias("__furl"), F.col("ok").alias("__ok"))
@@ -175,30 +182,27 @@ def resolve_outcome(pending: DataFrame, fetched: DataFrame, documents: DataFrame
         .join(gate, pending["url"] == gate["__gurl"], "left")
         .join(out, pending["row_id"] == out["__rid"], "left")
     )
-    crawlable = TX.is_crawlable("url")
     fetch_ok = F.coalesce(F.col("__ok"), F.lit(False))
     gated = F.col("__gurl").isNotNull()
     st = F.col("__st")
     status = (
-        F.when(~crawlable, "skipped")
-        .when(~fetch_ok, "fetch_error")
+        F.when(~fetch_ok, "fetch_error")
         .when(gated, "gated")
         .when(st.isNull(), "not_attempted")
         .otherwise(st)
     )
     label = (
-        F.when(~crawlable, F.col("label"))
-        .when(~fetch_ok, F.lit(config.ERROR_LABEL))
+        F.when(~fetch_ok, F.lit(config.ERROR_LABEL))
         .when(gated, F.lit(config.GATED_LABEL))
         .when(st.isNull() | (st == "deferred"), F.col("label"))
         .when(st == "model_error", F.lit(config.ERROR_LABEL))
         .otherwise(TX.parse_label("__response"))
     )
     report = (
-        F.when(~crawlable, F.col("report"))
-        .when(~fetch_ok, F.lit(cfg.fetch_error_report))
+        F.when(~fetch_ok, F.lit(cfg.fetch_error_report))
         .when(gated, F.col("__greport"))
         .when(st.isNull() | (st == "deferred"), F.col("report"))
         .otherwise(F.col("__response"))
     )
-    return j.select("row_id", status.alias("status"), label.alias("label"), report.alias("report"))
+    resolved = j.select("row_id", status.alias("status"), label.alias("label"), report.alias("report"))
+    return resolved.unionByName(skipped)

@@ -1,18 +1,18 @@
 """From delivered CSV files to the master: consolidation, legacy-grade cleaning, drop merges.
 
 Record order is (path, position). A record's global rank in that order is its file's
-offset (the record count of all earlier paths, a running sum over the small per-file count
-table) plus its position, so no step needs a window over all records.
+offset (the record count of all earlier paths, summed over range partitions of the per-file
+counts) plus its position, so no step needs a window over all records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitefit import config
 from sitefit.functions import text as T
-from sitefit.functions.ranking import rank_by_unique_key
+from sitefit.functions.ranking import rank_by_unique_key, total_before
 from sitefit.sources import csv_bodies as CB
 
 ROSTER = list(config.ROSTER_COLUMNS)
@@ -20,19 +20,12 @@ ROSTER = list(config.ROSTER_COLUMNS)
 
 def with_global_order(recs: DataFrame, order_col: str = "path", out: str = "ord") -> DataFrame:
     """Add ``out`` = 1-based rank of each record in (``order_col``, pos) order."""
-    per_file = recs.groupBy(order_col).agg(F.max("pos").alias("__n"))
-    running = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select(
-        F.col(order_col).alias("__file"), F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__off")
-    )
+    per_file = recs.groupBy(F.col(order_col).alias("__file")).agg(F.max("pos").alias("__n"))
+    offsets = total_before(per_file, "__file", "__n", "__off").drop("__n")
     j = recs.join(offsets, recs[order_col] == offsets["__file"])
     return j.withColumn(out, (F.col("__off") + F.col("pos")).cast("long")).drop("__file", "__off")
 
 
-def legacy_records(csv_files: DataFrame) -> DataFrame:
-    return CB.records(CB.tokenize(CB.latest_deliveries(csv_files, "legacy")))
-
-
 def consolidate(legacy: DataFrame) -> DataFrame:
     """Keep the last record per normalized URL, with its global rank ``ord``."""
     ranked = with_global_order(legacy)
@@ -54,17 +47,11 @@ def consolidation_audit(legacy_files: DataFrame, legacy: DataFrame, kept: DataFr
         .select("path", F.coalesce("rows_read", F.lit(0)).alias("rows_read"),
                 F.coalesce("kept", F.lit(0)).alias("kept"))
     )
-    rolled = per_file.rollup("path").agg(
-        F.sum("rows_read").alias("rows_read"), F.sum("kept").alias("kept"),
-        F.grouping("path").alias("__g"),
-    )
-    return rolled.where((F.col("__g") == 1) | F.col("path").isNotNull()).select(
-        F.when(F.col("__g") == 0, F.col("path")).alias("path"),
-        F.coalesce(F.col("rows_read"), F.lit(0)).cast("long").alias("rows_read"),
-        F.coalesce(F.col("rows_read") - F.col("kept"), F.lit(0)).cast("long")
-        .alias("duplicates_removed"),
-        F.coalesce(F.col("kept"), F.lit(0)).cast("long").alias("kept"),
-    )
+    total = per_file.agg(
+        F.lit(None).cast("string").alias("path"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows_read", "kept")])
+    return per_file.unionByName(total).select(
+        "path", "rows_read", (F.col("rows_read") - F.col("kept")).alias("duplicates_removed"), "kept")
 
 
 def clean_legacy_grades(legacy: DataFrame, grades=config.LEGACY_GRADES) -> DataFrame:
@@ -93,10 +80,13 @@ def clean_legacy_grades(legacy: DataFrame, grades=config.LEGACY_GRADES) -> DataF
     )
 
 
-def scrub_audit(cleaned: DataFrame) -> DataFrame:
-    return cleaned.groupBy("path").agg(
-        F.count("label_before").alias("before"), F.count("label").alias("after"),
-    ).withColumn("removed", F.col("before") - F.col("after"))
+def scrub_audit(legacy_files: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Labels before and after cleaning, per readable file with a 'fit' column, records or not."""
+    qualifying = legacy_files.where(F.col("reason").isNull() & F.array_contains("keys", "fit")).select("path")
+    counts = cleaned.groupBy("path").agg(
+        F.count("label_before").alias("before"), F.count("label").alias("after"))
+    return qualifying.join(counts, "path", "left").na.fill(0, ["before", "after"]).withColumn(
+        "removed", F.col("before") - F.col("after"))
 
 
 def new_rows(master: DataFrame, incoming: DataFrame, order_col: str = "path") -> DataFrame:

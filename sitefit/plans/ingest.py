@@ -1,7 +1,10 @@
 """Jobs over the delivered CSV files: parsing, rejects, consolidation, cleaning, merges.
 
 Jobs that change data write new table versions in a fresh folder under the session's
-shared folder and return what they wrote, read back.
+shared folder and return what they wrote, read back. They also write their reports (rejected
+files, audits) as tables in ``reports``, a folder for this run alone.
+
+Each job tokenizes the files once, into a written table that all its steps read.
 """
 
 from __future__ import annotations
@@ -16,36 +19,44 @@ from sitefit.sources import versions
 from sitefit.sources.tables import materialize, new_work_dir, read_table
 
 
-def _files(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "csv_files")
+def _tokenized(spark: SparkSession, root: str, kind: str | None = None) -> DataFrame:
+    files = CB.latest_deliveries(read_table(spark, root, "csv_files"), kind)
+    return materialize(CB.tokenize(files).drop("body"), new_work_dir(spark, "tokenized"))
+
+
+def _rejects(files: DataFrame) -> DataFrame:
+    return files.where(F.col("reason").isNotNull()).select("path", "kind", "file_id", "reason")
 
 
 def parse_csv_files(spark: SparkSession, root: str) -> DataFrame:
     """Every readable delivered file parsed under its own header."""
-    tok = CB.tokenize(CB.latest_deliveries(_files(spark, root)))
-    return CB.records(tok).select("path", "kind", "pos", *config.ROSTER_COLUMNS, "extra")
+    return CB.records(_tokenized(spark, root)).select("path", "kind", "pos", *config.ROSTER_COLUMNS, "extra")
 
 
 def csv_file_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Delivered files that cannot be read, with the reason."""
-    tok = CB.tokenize(CB.latest_deliveries(_files(spark, root)))
-    return tok.where(F.col("reason").isNotNull()).select("path", "kind", "file_id", "reason")
+    return _rejects(_tokenized(spark, root))
 
 
 def header_mapping(spark: SparkSession, root: str) -> DataFrame:
     """How each raw header of each readable file maps to a master column."""
-    return CB.header_fields(CB.tokenize(CB.latest_deliveries(_files(spark, root))))
+    return CB.header_fields(_tokenized(spark, root))
 
 
 def _legacy(spark: SparkSession, root: str):
-    files = CB.tokenize(CB.latest_deliveries(_files(spark, root), "legacy"))
+    files = _tokenized(spark, root, "legacy")
     return files, CB.records(files)
 
 
-def consolidate_legacy_files(spark: SparkSession, root: str,
-                             table: str | None = None) -> DataFrame:
-    """One deduplicated master from all legacy files; written only if some file is readable."""
+def consolidate_legacy_files(spark: SparkSession, root: str, table: str | None = None,
+                             reports: str | None = None) -> DataFrame:
+    """One deduplicated master from all legacy files; written only if some file is readable.
+
+    Reports: ``rejects`` and, with a master, ``audit``.
+    """
     files, legacy = _legacy(spark, root)
+    reports = reports or new_work_dir(spark, "consolidate_reports")
+    _rejects(files).write.parquet(f"{reports}/rejects")
     kept = I.consolidate(legacy)
     if files.where(F.col("reason").isNull()).isEmpty():
         return kept
@@ -53,6 +64,7 @@ def consolidate_legacy_files(spark: SparkSession, root: str,
     master = kept.select(F.col("ord").alias("row_id"), *config.ROSTER_COLUMNS, "source_file")
     version = versions.write_version(master, table)
     written = versions.read_version(spark, table, version)
+    I.consolidation_audit(files, legacy, written).write.parquet(f"{reports}/audit")
     return written.select(F.col("row_id").alias("ord"), "source_file", *config.ROSTER_COLUMNS)
 
 
@@ -62,37 +74,46 @@ def consolidation_audit(spark: SparkSession, root: str) -> DataFrame:
     return I.consolidation_audit(files, legacy, I.consolidate(legacy))
 
 
-def clean_legacy_grades(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Cleaned records of the legacy files with a label column, written partitioned by file."""
-    _, legacy = _legacy(spark, root)
+def clean_legacy_grades(spark: SparkSession, root: str, out: str | None = None,
+                        reports: str | None = None) -> DataFrame:
+    """Cleaned records of the legacy files with a label column, written partitioned by file.
+
+    Reports: ``audit``, the labels removed per file.
+    """
+    files, legacy = _legacy(spark, root)
     cleaned = I.clean_legacy_grades(legacy)
     out = out or f"{new_work_dir(spark, 'clean_legacy')}/cleaned"
     cols = cleaned.select("path", "pos", "label", "report", "scrubbed")
     cols.write.partitionBy("path").mode("errorifexists").parquet(out)
+    reports = reports or new_work_dir(spark, "clean_legacy_reports")
+    I.scrub_audit(files, cleaned).write.parquet(f"{reports}/audit")
     return spark.read.schema(cols.schema).parquet(out).select(*cols.columns)
 
 
 def scrub_audit(spark: SparkSession, root: str) -> DataFrame:
     """Labels before and after cleaning, per qualifying legacy file."""
-    _, legacy = _legacy(spark, root)
-    return I.scrub_audit(I.clean_legacy_grades(legacy))
+    files, legacy = _legacy(spark, root)
+    return I.scrub_audit(files, I.clean_legacy_grades(legacy))
 
 
 def _drops(spark: SparkSession, root: str) -> DataFrame:
-    return CB.records(CB.tokenize(CB.latest_deliveries(_files(spark, root), "drop")))
+    return CB.records(_tokenized(spark, root, "drop"))
 
 
-def ingest_drop_files(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+def ingest_drop_files(spark: SparkSession, root: str, table: str | None = None,
+                      reports: str | None = None) -> DataFrame:
     """Insert-only merge of the drop files into the master; a new version only if rows are added.
 
     The inserted rows are written first (they are few compared with the master); the merged
-    master is written as a new version only when that set is not empty.
+    master is written as a new version only when that set is not empty. Reports: ``audit``,
+    the rows loaded, added and pending.
     """
     master = read_table(spark, root, "master_entries")
     work = new_work_dir(spark, "ingest")
     table = table or f"{work}/master"
     inserted = materialize(I.new_rows(master, _drops(spark, root)), f"{work}/inserted")
     merged = I.with_new_rows(master, inserted)
+    I.backlog_audit(merged).write.parquet(f"{reports or work + '/reports'}/audit")
     if inserted.isEmpty():
         return merged
     version = versions.write_version(merged, table)

@@ -77,6 +77,33 @@ def test_clean_legacy_grades_cascades_within_file(files):
     assert rows[("legacy/a.csv", 2)]["label"] == " N/A "
 
 
+def written(spark, tmp_path, rows):
+    """A tables folder whose delivered files are ``rows``."""
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/csv_files.parquet")
+    return str(tmp_path)
+
+
+def test_jobs_write_their_reports(spark, tmp_path):
+    header_only = (7, "legacy/f.csv", "legacy", 1, T0, "nome,fit\n")
+    root = written(spark, tmp_path, [*FILES, header_only])
+    G.consolidate_legacy_files(spark, root, reports=f"{root}/merge")
+    rejects = spark.read.parquet(f"{root}/merge/rejects").collect()
+    assert {(r["path"], r["reason"]) for r in rejects} == {
+        ("legacy/c.csv", "too_many_fields"), ("legacy/d.csv", "empty")}
+    audit = {r["path"]: tuple(r)[1:] for r in spark.read.parquet(f"{root}/merge/audit").collect()}
+    assert audit == {"legacy/a.csv": (3, 0, 3), "legacy/b.csv": (1, 0, 1), "legacy/e.csv": (0, 0, 0),
+                     "legacy/f.csv": (0, 0, 0), None: (4, 0, 4)}
+    G.clean_legacy_grades(spark, root, reports=f"{root}/clean")
+    for scrubbed in (spark.read.parquet(f"{root}/clean/audit"), G.scrub_audit(spark, root)):
+        assert {tuple(r) for r in scrubbed.collect()} == {("legacy/a.csv", 2, 1, 1), ("legacy/f.csv", 0, 0, 0)}
+
+
+def test_total_row_without_readable_files(spark, tmp_path):
+    root = written(spark, tmp_path, [FILES[3]])
+    assert [tuple(r) for r in G.consolidation_audit(spark, root).collect()] == [(None, 0, 0, 0)]
+    assert G.consolidate_legacy_files(spark, root).count() == 0
+
+
 def test_merge_is_insert_only_and_idempotent(spark):
     master = spark.createDataFrame(
         [(1, "m1", None, None, "http://a", None, None, None, None),
