@@ -12,11 +12,11 @@ Strings of special tokens inside a text are ordinary text.
 from __future__ import annotations
 
 import json
+import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import islice
 from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
@@ -27,8 +27,8 @@ PIECE = re.compile(r" ?[^\W_]+|(?:(?! [^\W_])[\W_])+[^\W_]*")
 DOTTED_I = "\u0130"
 #: Distinct pieces remembered per worker (about 200 bytes each), then forgotten together.
 REMEMBERED = 1_500_000
-#: Pieces of a text that are looked up together.
-TOGETHER = 1 << 16
+#: Texts of more characters than this are split piece by piece instead of into one list.
+LONG = 1 << 20
 
 
 def _splits_by_kind(config: dict) -> bool:
@@ -36,6 +36,20 @@ def _splits_by_kind(config: dict) -> bool:
     return '"ByteLevel"' in found and '"add_prefix_space": true' not in found
 
 
+class WordIds(dict):
+    """Ids of each distinct piece as bytes, encoded when it is first asked for."""
+
+    def __init__(self, ids: Callable[[str], bytes]):
+        super().__init__()
+        self.ids = ids
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[piece] = self.ids(piece)
+        return found
+
+
 class TextEncoder:
     """Encodes texts with the tokenizer file at ``path``; ids come as little-endian 32-bit bytes."""
 
@@ -43,33 +57,24 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.by_word = _splits_by_kind(json.loads(self.tokenizer.to_str()))
-        self.known: dict[str, bytes] = {}
+        self.known = WordIds(self._ids)
 
-    def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield array("I", e.ids).tobytes()
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of one text."""
         if not self.by_word or DOTTED_I in text or not is_normalized("NFC", text):
-            return next(self._ids([text]))
-        pieces = (m[0] for m in PIECE.finditer(text)) if len(text) > TOGETHER else iter(PIECE.findall(text))
-        out = []
-        while some := list(islice(pieces, TOGETHER)):
-            if len(self.known) > REMEMBERED:
-                self.known = {}
-            found = list(map(self.known.get, some))
-            if None in found:
-                missing = [i for i, ids in enumerate(found) if ids is None]
-                new = list({some[i] for i in missing})
-                self.known.update(zip(new, self._ids(new)))
-                for i in missing:
-                    found[i] = self.known[some[i]]
-            out.append(b"".join(found))
-        return b"".join(out)
+            return self._ids(text)
+        pieces = (m[0] for m in PIECE.finditer(text)) if len(text) > LONG else PIECE.findall(text)
+        return b"".join(map(self.known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
-    """The worker's encoder for ``path``, kept between tasks."""
+    """The worker's encoder for ``path``, kept between tasks.
+
+    Spark already runs a task per core, so the tokenizer's own threads would only add overhead.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(path)
