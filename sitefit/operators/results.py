@@ -108,3 +108,32 @@ def stale_results(master: DataFrame, results: DataFrame, site_pages: DataFrame)
     rows = master.select("row_id", "url").join(classified, "row_id").join(fetches, "url")
     return rows.where(F.col("last_fetch") > F.col("written_at")).select(
         "row_id", "url", "label", "written_at", "last_fetch")
+
+
+def label_drift(master: DataFrame, results: DataFrame) -> DataFrame:
+    """Per organization and fit label, counts and shares in the last two runs and their shift.
+
+    The runs are the two highest run ids. An organization without results in one of them has
+    no shares there and no shift.
+    """
+    runs = [r[0] for r in results.select("run_id").distinct().orderBy(F.desc("run_id")).limit(2).collect()]
+    last, previous = (runs + [None, None])[:2]
+    latest = results.where(F.col("run_id").isin(runs)).groupBy("run_id", "row_id").agg(
+        F.max(F.struct("batch_id", "result_id", "label")).alias("r")).select("run_id", "row_id", "r.label")
+    counted = latest.where(F.col("label").isin(*config.FIT_LABELS)).join(
+        master.select("row_id", T.strip("organization").alias("organization")), "row_id")
+    counts = [F.count_if((F.col("run_id") == F.lit(run)) & (F.col("label") == label)).alias(f"{name}{i}")
+              for name, run in (("previous", previous), ("last", last)) for i, label in enumerate(config.FIT_LABELS)]
+    each = [F.struct(F.lit(label).alias("label"), F.col(f"previous{i}").alias("n_previous"), F.col(f"last{i}").alias("n_last"))
+            for i, label in enumerate(config.FIT_LABELS)]
+
+    def total(name: str) -> F.Column:
+        return F.expr(" + ".join(f"{name}{i}" for i in range(len(config.FIT_LABELS)))).alias(name)
+
+    grouped = counted.groupBy("organization").agg(*counts).select(
+        "organization", total("previous"), total("last"), F.inline(F.array(*each)))
+    return grouped.select(
+        "organization", "label", "n_previous", "n_last",
+        F.try_divide("n_previous", "previous").alias("share_previous"),
+        F.try_divide("n_last", "last").alias("share_last")).withColumn(
+        "shift", F.col("share_last") - F.col("share_previous"))

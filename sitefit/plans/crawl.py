@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sitefit import config
 from sitefit.config import CrawlConfig
 from sitefit.operators import crawl as C
+from sitefit.operators import schedule as S
 from sitefit.operators import waves as W
 from sitefit.sources.tables import materialize, materialize_bucketed, new_work_dir, read_table
 
@@ -182,6 +183,11 @@ def unfetched_frontier(spark: SparkSession, root: str) -> DataFrame:
     return C.unfetched_frontier(crawl.frontier, crawl.site_pages, crawl.pages)
 
 
+def fetch_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest polite start for each frontier URL that lacks a usable fetch."""
+    return S.fetch_schedule(unfetched_frontier(spark, root), read_table(spark, root, "site_pages"))
+
+
 def fetch_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Fetch outcomes per host."""
     return C.fetch_error_summary(read_table(spark, root, "site_pages"))

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitefit import config
+from sitefit.operators import reports
 from sitefit.operators import results as RS
-from sitefit.plans.sql_text import pending_sql
+from sitefit.plans.sql_text import pending_sql, sql_list, strip_sql
 from sitefit.sources import versions
 from sitefit.sources.tables import new_work_dir, read_table
 
@@ -114,3 +116,35 @@ SELECT m.row_id, m.url, cur.label, cur.written_at, f.last_fetch
 FROM master_entries m JOIN cur USING (row_id) JOIN f ON f.url = m.url
 WHERE cur.status = 'ok' AND f.last_fetch > cur.written_at
 """
+
+
+def label_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How each organization's fit labels moved between the last two runs."""
+    return RS.label_drift(*_inputs(spark, root))
+
+
+LABEL_DRIFT_SQL = f"""
+WITH runs AS (SELECT run_id, row_number() OVER (ORDER BY run_id DESC) AS nth
+              FROM (SELECT DISTINCT run_id FROM result_log)),
+latest AS (
+  SELECT nth, row_id, label FROM result_log JOIN runs USING (run_id) WHERE nth <= 2
+  QUALIFY row_number() OVER (PARTITION BY nth, row_id ORDER BY batch_id DESC, result_id DESC) = 1),
+kept AS (SELECT nth, latest.label, {strip_sql('organization')} AS organization
+         FROM latest JOIN master_entries m USING (row_id)
+         WHERE latest.label IN ({sql_list(config.FIT_LABELS)})),
+totals AS (SELECT organization, count_if(nth = 2) AS p, count_if(nth = 1) AS l FROM kept GROUP BY ALL),
+counts AS (
+  SELECT t.organization, f.label, t.p, t.l, count(*) FILTER (k.nth = 2) AS np, count(*) FILTER (k.nth = 1) AS nl
+  FROM totals t CROSS JOIN (SELECT unnest([{sql_list(config.FIT_LABELS)}]) AS label) f
+  LEFT JOIN kept k ON k.organization IS NOT DISTINCT FROM t.organization AND k.label = f.label
+  GROUP BY ALL)
+SELECT organization, label, CAST(np AS BIGINT) AS n_previous, CAST(nl AS BIGINT) AS n_last,
+       np / nullif(p, 0) AS share_previous, nl / nullif(l, 0) AS share_last,
+       nl / nullif(l, 0) - np / nullif(p, 0) AS shift
+FROM counts
+"""
+
+
+def report_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Score, strengths, gaps and verdict of each stored report."""
+    return reports.report_facts(read_table(spark, root, "master_entries"))

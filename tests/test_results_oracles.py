@@ -16,6 +16,7 @@ PAIRS = [
     (RS.error_retry_history, RS.ERROR_RETRY_HISTORY_SQL),
     (RS.resume_enrichment, RS.RESUME_ENRICHMENT_SQL),
     (RS.stale_results, RS.STALE_RESULTS_SQL),
+    (RS.label_drift, RS.LABEL_DRIFT_SQL),
 ]
 
 
