@@ -158,6 +158,20 @@ def test_near_duplicates_join_all_similar_texts_and_no_others(docs, nothing):
     assert near_duplicate_classes(nothing).count() == 0
 
 
+def test_near_duplicates_find_the_closest_texts_of_one_template(spark):
+    # Made-up texts: 200 common words, then words of their own. Only the pairs reach 0.8.
+    template, rows, pairs = [f"t{k}" for k in range(200)], [], []
+    for i in range(0, 240, 2):
+        both = [f"b{i}_{k}" for k in range(9)] if i % 6 == 0 else []
+        if both:
+            pairs.append((i, i + 1))
+        rows += [(j, " ".join(template + both + [f"o{j}_{k}" for k in range(30 - len(both))])) for j in (i, i + 1)]
+    rows += [(j, " ".join(template + [f"o{j}_{k}" for k in range(22)])) for j in (240, 241)]
+    got = by_id(near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")))
+    partner = {b: a for a, b in [*pairs, (240, 241)]}
+    assert {i: r["class_id"] for i, r in got.items()} == {i: partner.get(i, i) for i in range(242)}
+
+
 def test_repeated_passages_match_brute_force(docs, nothing):
     got, first = by_id(remove_repeated(docs)), {}
     for i, t in enumerate(TEXTS):
