@@ -172,6 +172,16 @@ def test_near_duplicates_find_the_closest_texts_of_one_template(spark):
     assert {i: r["class_id"] for i, r in got.items()} == {i: partner.get(i, i) for i in range(242)}
 
 
+def test_near_duplicates_ignore_how_often_a_text_repeats_a_line(spark):
+    # Made-up texts: each second one is the first with one ten-word line added 100 times.
+    rows = []
+    for i in range(0, 20, 2):
+        text = " ".join(f"w{i}_{k}" for k in range(300))
+        rows += [(i, text), (i + 1, text + 100 * (" " + " ".join(f"r{i}_{k}" for k in range(10))))]
+    got = by_id(near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["class_id"] for i, r in got.items()} == {i: i - i % 2 for i in range(20)}
+
+
 def test_repeated_passages_match_brute_force(docs, nothing):
     got, first = by_id(remove_repeated(docs)), {}
     for i, t in enumerate(TEXTS):
