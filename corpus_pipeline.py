@@ -4,15 +4,19 @@ Quality votes, exact and near deduplication, source mixing and packing run in tu
 everything its predecessor kept. Every stage's result is written to the shared folder and read
 back, so a lost executor costs a stage's tasks and not the stages before it.
 
-Documents need an id; those without one leave in the first stage. All columns of the input are
-kept until the last stage, whatever their names.
+Each row is a document of its own, also if its id is null or repeated: stages judge rows by a key
+that they drop again. They read stored tables, as a row is known by its file and its place there.
+All columns of the input are kept until the last stage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitefit.functions.ranking import rank_sorted
 from sitefit.llm.digest_index import deduplicate
 from sitefit.llm.jobs import tokenizer_file
 from sitefit.llm.near_duplicates import near_duplicate_classes
@@ -22,29 +26,50 @@ from sitefit.llm.source_mix import mix_sources
 from sitefit.sources.tables import materialize, new_work_dir, read_table
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+KEY = "__row_key"
+PLACE = "__row_place"
+
+
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``KEY``: the row's id, or a number above all ids where that is null or an earlier row's."""
+    spark = docs.sparkSession
+    placed = docs.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias(PLACE))
+    repeated = placed.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.min(PLACE).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id", "first")
+    others = placed.select("doc_id", PLACE).join(repeated, "doc_id", "left").where(
+        F.col("doc_id").isNull() | (F.col(PLACE) > F.col("first"))).select(PLACE)
+    top = max(docs.agg(F.max("doc_id")).first()[0] or 0, 0)
+    numbers = materialize(rank_sorted(others, [F.col(PLACE)], KEY), new_work_dir(spark, "row-keys"))
+    return placed.join(numbers, PLACE, "left").withColumn(
+        KEY, F.coalesce(F.col(KEY) + F.lit(top), F.col("doc_id").cast("long"))).drop(PLACE)
+
+
+def _kept(docs: DataFrame, judge: Callable[..., DataFrame]) -> DataFrame:
+    keyed = _with_keys(docs)
+    kept = judge(keyed, id_col=KEY).where("kept").select(F.col("doc_id").alias(KEY))
+    return keyed.join(kept, KEY, "left_semi").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality votes reject."""
-    return _kept(docs, judge_quality(docs))
+    return _kept(docs, judge_quality)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each distinct text."""
-    return _kept(docs, deduplicate(docs))
+    return _kept(docs, deduplicate)
 
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate class."""
-    return _kept(docs, near_duplicate_classes(docs))
+    return _kept(docs, near_duplicate_classes)
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put all documents in the order of the source mix; files in name order hold that order."""
-    order = mix_sources(docs).groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("mix_order"))
-    placed = docs.select("doc_id", F.struct(*docs.columns).alias("document")).join(order, "doc_id")
+    keyed = _with_keys(docs)
+    order = mix_sources(keyed, id_col=KEY).select(F.col("doc_id").alias(KEY), F.struct("slot", "place").alias("mix_order"))
+    placed = keyed.select(KEY, F.struct(*docs.columns).alias("document")).join(order, KEY)
     return placed.repartitionByRange("mix_order").sortWithinPartitions("mix_order").select("document.*")
 
 
