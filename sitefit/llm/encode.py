@@ -6,7 +6,8 @@ of letters and digits, or over the start of a space-led one. So the ids of a tex
 its words and of what stands between them, in order. Where Unicode normalisation could join
 characters over such an end, or lower-casing adds one, and for tokenizers of another kind, whole
 texts are encoded.
-Strings of special tokens inside a text are ordinary text.
+
+Strings of special tokens inside a text can be ordinary text or become those tokens.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ from tokenizers import Tokenizer
 PIECE = re.compile(r" ?[^\W_]+|(?:(?! [^\W_])[\W_])+[^\W_]*")
 #: The one letter whose lower case is more than letters: an i and a combining dot.
 DOTTED_I = "\u0130"
-#: Distinct pieces remembered per worker (about 200 bytes each), then forgotten together.
-REMEMBERED = 1_500_000
+#: Memory for the distinct pieces that a worker remembers; when it is full they are forgotten together.
+REMEMBERED_BYTES = 96 << 20
+#: Memory of a remembered piece beyond its characters and ids.
+ENTRY_BYTES = 200
 #: Texts of more characters than this are split piece by piece instead of into one list.
 LONG = 1 << 20
 
@@ -42,39 +45,52 @@ class WordIds(dict):
     def __init__(self, ids: Callable[[str], bytes]):
         super().__init__()
         self.ids = ids
+        self.used = 0
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        found = self.ids(piece)
+        size = ENTRY_BYTES + 4 * len(piece) + len(found)
+        if self.used + size > REMEMBERED_BYTES:
             self.clear()
-        found = self[piece] = self.ids(piece)
+            self.used = 0
+        self.used += size
+        self[piece] = found
         return found
 
 
 class TextEncoder:
-    """Encodes texts with the tokenizer file at ``path``; ids come as little-endian 32-bit bytes."""
+    """Encodes texts with the tokenizer file at ``path``; ids come as little-endian 32-bit bytes.
+
+    With ``special_as_text``, a text never has the id of a special token, such as a separator.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = True):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [] if special_as_text else [token.content.lower() for token in added]
         self.by_word = _splits_by_kind(json.loads(self.tokenizer.to_str()))
         self.known = WordIds(self._ids)
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
+    def _has_special(self, text: str) -> bool:
+        return bool(self.special) and any(token in text.lower() for token in self.special)
+
     def encode(self, text: str) -> bytes:
         """The ids of one text."""
-        if not self.by_word or DOTTED_I in text or not is_normalized("NFC", text):
+        if not self.by_word or DOTTED_I in text or not is_normalized("NFC", text) or self._has_special(text):
             return self._ids(text)
         pieces = (m[0] for m in PIECE.finditer(text)) if len(text) > LONG else PIECE.findall(text)
         return b"".join(map(self.known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, special_as_text: bool = True) -> TextEncoder:
     """The worker's encoder for ``path``, kept between tasks.
 
     Spark already runs a task per core, so the tokenizer's own threads would only add overhead.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TextEncoder(path)
+    return TextEncoder(path, special_as_text)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitefit.llm import (
     digest_index, near_duplicates, packing, quality_votes, repeated_passages, rule_ensemble,
-    separator_scan, source_mix, token_archive,
+    separator_scan, source_mix, token_alignment, token_archive,
 )
-from sitefit.sources.tables import read_table
+from sitefit.sources.tables import materialize, new_work_dir, read_table
 
 
 def tokenizer_file(name: str) -> str:
@@ -64,3 +64,10 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document's word counts and checksum without passages of earlier documents."""
     return repeated_passages.remove_repeated(read_table(spark, root, "documents")).drop("kept_text")
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public tokenizers align in each document."""
+    aligned = token_alignment.align_tokens(
+        read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return token_alignment.describe_alignment(materialize(aligned, new_work_dir(spark, "aligned")))

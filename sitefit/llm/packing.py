@@ -39,10 +39,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's ids and ``end_id``, cut into pieces of ``size`` ids; the first may be shorter.
 
-    A null or empty text is its end id alone.
+    A null or empty text is its end id alone. Strings of special tokens become those tokens.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, special_as_text=False).encode
         end = int(end_id).to_bytes(4, "little")
         for batch in batches:
             rows: list[tuple] = []

@@ -99,9 +99,12 @@ def document_token_counts(docs: DataFrame, tokenizer: str, end_id: int, block_id
     """Write all documents as flat token files and count each one's tokens by scanning them.
 
     One row per input row: ``doc_id`` and ``n_tokens``. Null and empty texts have none; null
-    ids and repeated rows are counted like others; an empty table writes no file.
+    ids and repeated rows are counted like others; an empty table writes no file. A vocabulary
+    with ids that don't fit the files' 16 bits is refused.
     """
     spark = docs.sparkSession
+    if max(encoder(tokenizer).tokenizer.get_vocab_size() - 1, end_id) > np.iinfo(ID_TYPE).max:
+        raise ValueError(f"{tokenizer} has ids of more than 16 bits")
     folder = new_work_dir(spark, "flat-tokens")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     written = materialize(write_flat(docs, tokenizer, end_id, f"{folder}/files"), f"{folder}/listing")

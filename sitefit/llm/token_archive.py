@@ -117,7 +117,7 @@ class TokenArchive:
 def write_archives(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> DataFrame:
     """Write token archives to ``folder``; one row per file: its order, path and token count."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, special_as_text=False).encode
         end = int(end_id).to_bytes(4, "little")
         part, nth = TaskContext.get().partitionId(), 0
         names: list[int | None] = []
@@ -176,7 +176,8 @@ def archive_documents(docs: DataFrame, tokenizer: str, end_id: int = 1,
     """Write all documents in id order as token archives and describe them from the files.
 
     Each document ends with ``end_id``; a null or empty text is that id alone. Null ids come
-    first and repeated rows follow each other. An empty table writes no file.
+    first and repeated rows follow each other. An empty table writes no file. Strings of special
+    tokens become those tokens.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "token-archive")

@@ -44,7 +44,7 @@ def made_up_texts():
         changed[len(changed) // 2] = f"new{k}"
         texts += [" ".join(changed), texts[k + 12][:150] + "\n" + texts[k]]
     texts += [texts[5], texts[5], texts[5].replace(" ", "\n\t"), None, "", None, " \n ", "x", "x", "a b c d", "word " * 40,
-              " ".join(rng.choices(words, k=30_000)), "<|endoftext|> is text", "don't  stop\n\n  now ½² __"]
+              " ".join(rng.choices(words, k=30_000)), "<|endoftext|> is text", "a<|endoftext|>b <|ENDOFTEXT|>", "don't  stop\n\n  now ½² __"]
     return texts
 
 
@@ -65,12 +65,13 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
+@pytest.mark.parametrize("special_as_text", [True, False])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_word_by_word_encoding_equals_whole_texts(name):
+def test_word_by_word_encoding_equals_whole_texts(name, special_as_text):
     rng = random.Random(1)
     parts = [*"ab1²½_. ,'\n\t’!?é", "  ", "\n\n", " a", "'s", "́", "가", "①", "Ⅷ", "İ", "😀", "​", "\xa0"]
     texts = [t or "" for t in TEXTS] + ["".join(rng.choices(parts, k=20)) for _ in range(5000)]
-    encoder = TextEncoder(vocabulary(name))
+    encoder = TextEncoder(vocabulary(name), special_as_text)
     whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
     for text, want in zip(texts, whole):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want.ids, repr(text)
@@ -80,7 +81,6 @@ def test_packing_places_every_piece_once_without_gaps(docs, nothing):
     tokenizer = vocabulary("byte_bpe_50k.json")
     rows = packing.pack_documents(docs, tokenizer, size=256).collect()
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
     pieces = {(r["doc_id"], r["piece"]): r for r in rows}
     assert len(pieces) == len(rows)
     for i, text in enumerate(TEXTS):
@@ -111,7 +111,6 @@ def test_archives_round_trip_with_random_access(spark, docs, nothing, tmp_path):
     tokenizer = vocabulary("word_bpe_49k.json")
     got, at = by_id(archive_documents(docs, tokenizer)), 0
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
     for i, text in enumerate(TEXTS):
         ids = plain.encode(text or "", add_special_tokens=False).ids + [1]
         want = (i, at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
