@@ -27,9 +27,9 @@ PIECE = re.compile(r" ?[^\W_]+|(?:(?! [^\W_])[\W_])+[^\W_]*")
 #: The one letter whose lower case is more than letters: an i and a combining dot.
 DOTTED_I = "\u0130"
 #: Memory for the distinct pieces that a worker remembers; when it is full they are forgotten together.
-REMEMBERED_BYTES = 96 << 20
-#: Memory of a remembered piece beyond its characters and ids.
-ENTRY_BYTES = 200
+REMEMBERED_BYTES = 128 << 20
+#: Memory of a remembered piece beyond its characters and ids, with the table's share.
+ENTRY_BYTES = 130
 #: Texts of more characters than this are split piece by piece instead of into one list.
 LONG = 1 << 20
 
@@ -49,7 +49,7 @@ class WordIds(dict):
 
     def __missing__(self, piece: str) -> bytes:
         found = self.ids(piece)
-        size = ENTRY_BYTES + 4 * len(piece) + len(found)
+        size = ENTRY_BYTES + len(piece) + len(found)
         if self.used + size > REMEMBERED_BYTES:
             self.clear()
             self.used = 0

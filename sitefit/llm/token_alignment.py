@@ -14,23 +14,22 @@ have bytes, whatever the size of the corpus; so their counts can be sent to ever
 from __future__ import annotations
 
 import hashlib
-import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from sitefit.llm.encode import LONG, TextEncoder, WordIds, encoder
 from sitefit.llm.words import text_runs
 
 SPACE_MARK = "▁"
-#: Spaces and the word after them; spaces at the end of the text belong to the last word.
-SPACED_WORD = re.compile(r" +[^ ]+(?: +\Z)?")
+#: How byte-level tokenizers split texts before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCHEMA = "doc_id long, a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>"
 
 
@@ -52,47 +51,44 @@ class Vocabulary:
         return ends if np.array_equal(spelled, text) else None
 
 
-def byte_level_tokens(encode: TextEncoder) -> Vocabulary:
-    """Byte-level vocabularies write each byte as a printable character: itself, or one from 256 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    value = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-    tokenizer = encode.tokenizer
-    found = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size()))
-    return Vocabulary([bytes(value[c] for c in t) if all(c in value for c in t) else t.encode() for t in found])
+class ByteLevelEncoder:
+    """Encodes texts with the vocabulary of a byte-level tokenizer file whose ids follow its merges."""
 
+    def __init__(self, path: str):
+        # These vocabularies write each byte as a printable character: itself, or one from 256 on.
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = [b for b in range(256) if b not in printable]
+        value = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+        tokenizer = Tokenizer.from_file(path)
+        special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+        ranks = {bytes(value[c] for c in token): i for token, i in tokenizer.get_vocab().items() if token not in special}
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            tokens[i] = token
+        self.vocabulary = Vocabulary(tokens)
+        self.encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.encoding.encode_ordinary(text), np.uint32)
 
-class PieceEncoder:
-    """Encodes texts, which begin with a space, with the sentencepiece model at ``path``.
 
-    The model puts a space before each text itself. No piece reaches from a word over the space
-    after it, so each distinct word is encoded once.
-    """
+class PieceEncoder:
+    """Encodes texts with a sentencepiece model, which puts a space before each text itself."""
 
     def __init__(self, path: str):
         self.model = SentencePieceProcessor(model_file=path)
-        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        self.by_word = not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces)
         self.vocabulary = Vocabulary([
-            bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE_MARK, " ").encode()
-            for i, p in enumerate(pieces)])
-        self.known = WordIds(self._ids)
-
-    def _ids(self, text: str) -> bytes:
-        return array("I", self.model.encode(text[1:], num_threads=1)).tobytes()
+            bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
+            for i, piece in ((i, self.model.id_to_piece(i)) for i in range(self.model.get_piece_size()))])
 
-    def encode(self, text: str) -> bytes:
-        if not self.by_word or SPACE_MARK in text or not text.strip(" "):
-            return self._ids(text)
-        words = (m[0] for m in SPACED_WORD.finditer(text)) if len(text) > LONG else SPACED_WORD.findall(text)
-        return b"".join(map(self.known.__getitem__, words))
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.model.encode(text, num_threads=1), np.uint32)
 
 
 @lru_cache(maxsize=2)
-def encoders(byte_level: str, pieces: str) -> tuple[TextEncoder, Vocabulary, PieceEncoder]:
+def encoders(byte_level: str, pieces: str) -> tuple[ByteLevelEncoder, PieceEncoder]:
     """The worker's encoders for two model files, kept between tasks."""
-    first = encoder(byte_level)
-    return first, byte_level_tokens(first), PieceEncoder(pieces)
+    return ByteLevelEncoder(byte_level), PieceEncoder(pieces)
 
 
 def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray, a_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +136,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str,
     are rows like others. Long texts are aligned whole; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_a, bytes_a, encode_b = encoders(byte_level, pieces)
+        side_a, side_b = encoders(byte_level, pieces)
         for batch in batches:
             for row, stop, data, offsets in text_runs(batch.column(1)):
                 found = [[np.zeros(0, np.int64)] for _ in range(4)]
@@ -151,9 +147,9 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str,
                         continue
                     spelled = b" " + data[start:end].tobytes()
                     text = spelled.decode()
-                    a, b = (np.frombuffer(e.encode(text), np.uint32) for e in (encode_a, encode_b))
+                    a, b = side_a.encode(text), side_b.encode(text[1:])
                     spelled = np.frombuffer(spelled, np.uint8)
-                    a_ends, b_ends = bytes_a.ends_in(a, spelled), encode_b.vocabulary.ends_in(b, spelled)
+                    a_ends, b_ends = side_a.vocabulary.ends_in(a, spelled), side_b.vocabulary.ends_in(b, spelled)
                     if a_ends is None or b_ends is None:
                         continue
                     for out, values in zip(found, (a, b, a_ends + before, b_ends + before)):
