@@ -30,7 +30,7 @@ from sitefit.llm.words import text_runs
 SPACE_MARK = "▁"
 #: How byte-level tokenizers split texts before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SCHEMA = "doc_id long, a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>"
+SCHEMA = "doc_id long, n_a int, n_b int, n_groups int, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary"
 
 
 class Vocabulary:
@@ -120,8 +120,17 @@ def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray, a_bounds: np.ndarray) ->
     return a, partner[a]
 
 
-def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
+def packed(values: np.ndarray, bounds: np.ndarray, largest: int) -> pa.Array:
+    """Each text's values as little-endian integers of as few bytes as ``largest`` needs, 2 or 4."""
+    kind = np.dtype("<u2" if largest < 1 << 16 else "<u4")
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
+        None, pa.py_buffer((bounds * kind.itemsize).astype(np.int32)), pa.py_buffer(values.astype(kind))])
+
+
+def unpacked(column: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """The values of all texts in a column written by ``packed``; ``counts`` says how many each has."""
+    data = b"".join(column.to_pylist())
+    return np.frombuffer(data, f"<u{len(data) // max(int(counts.sum()), 1) or 2}").astype(np.int64)
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str,
@@ -129,14 +138,16 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str,
     """The tokens of each text by two tokenizers and the groups in which they align.
 
     ``byte_level`` is a byte-level tokenizer file (side a), ``pieces`` a sentencepiece model that
-    starts each text with a space (side b); side a gets the same space. ``a_ends`` and ``b_ends``
-    say after how many tokens of each side a group ends. Strings of special tokens are ordinary
-    text. All lists are empty for null and empty texts and those that one tokenizer alters, so
+    starts each text with a space (side b); side a gets the same space. ``a_sizes`` and ``b_sizes``
+    say how many tokens of each side a group has. Ids and sizes are packed; ``unpacked`` reads
+    them. Strings of special tokens are ordinary text. All are empty for null and empty texts and those that one tokenizer alters, so
     that its tokens don't spell them. Rows stand alone: null and repeated ids and repeated rows
     are rows like others. Long texts are aligned whole; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         side_a, side_b = encoders(byte_level, pieces)
+        schema = pa.schema([("doc_id", pa.int64()), *((c, pa.int32()) for c in ("n_a", "n_b", "n_groups")),
+                            *((c, pa.binary()) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))])
         for batch in batches:
             for row, stop, data, offsets in text_runs(batch.column(1)):
                 found = [[np.zeros(0, np.int64)] for _ in range(4)]
@@ -160,11 +171,11 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str,
                 a_bounds, b_bounds = np.cumsum(counts, axis=1)
                 a_cuts, b_cuts = shared_cuts(a_ends, b_ends, a_bounds)
                 cuts = np.searchsorted(a_cuts, a_bounds)
-                texts = np.repeat(np.arange(stop - row), np.diff(cuts))
+                sizes = [np.diff(x, prepend=-1) for x in (a_cuts, b_cuts)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[row:stop], _lists(a, a_bounds), _lists(b, b_bounds),
-                     _lists(a_cuts + 1 - a_bounds[texts], cuts), _lists(b_cuts + 1 - b_bounds[texts], cuts)],
-                    names=["doc_id", "a_ids", "b_ids", "a_ends", "b_ends"])
+                    [batch.column(0)[row:stop], *(pa.array(np.diff(x), pa.int32()) for x in (a_bounds, b_bounds, cuts)),
+                     packed(a, a_bounds, len(side_a.vocabulary.sizes)), packed(b, b_bounds, len(side_b.vocabulary.sizes)),
+                     *(packed(x, cuts, 1 << 32) for x in sizes)], schema=schema)
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, SCHEMA)
 
@@ -173,13 +184,13 @@ class Aligned:
     """The columns of a batch of aligned texts as flat arrays."""
 
     def __init__(self, batch: pa.RecordBatch):
-        self.a, self.b, a_ends, b_ends = (
-            batch.column(c).flatten().to_numpy() for c in ("a_ids", "b_ids", "a_ends", "b_ends"))
-        self.a_bounds, self.b_bounds, self.cuts = (
-            np.append(0, np.cumsum(batch.column(c).value_lengths().to_numpy())) for c in ("a_ids", "b_ids", "a_ends"))
-        texts = np.repeat(np.arange(len(batch)), np.diff(self.cuts))
-        self.a_ends, self.b_ends = a_ends + self.a_bounds[texts], b_ends + self.b_bounds[texts]
-        self.links = (self.a[self.a_ends - 1].astype(np.int64) << 32) | self.b[self.b_ends - 1]
+        n_a, n_b, n_groups = (batch.column(c).to_numpy() for c in ("n_a", "n_b", "n_groups"))
+        self.a, self.b = unpacked(batch.column("a_ids"), n_a), unpacked(batch.column("b_ids"), n_b)
+        a_sizes, b_sizes = (unpacked(batch.column(c), n_groups) for c in ("a_sizes", "b_sizes"))
+        self.a_bounds, self.b_bounds, self.cuts = (np.append(0, np.cumsum(n, dtype=np.int64)) for n in (n_a, n_b, n_groups))
+        # The last group of a text ends with its last token, so the ends of all texts are one sum.
+        self.a_ends, self.b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+        self.links = (self.a[self.a_ends - 1] << 32) | self.b[self.b_ends - 1]
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:

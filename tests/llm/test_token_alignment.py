@@ -80,6 +80,6 @@ def test_long_texts_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "word " * 250_000)], "doc_id long, text string")
     row = align_tokens(docs, BYTE_LEVEL, PIECES).first()
     assert row.doc_id is None
-    assert len(row.a_ends) == len(row.b_ends) == 250_001
+    assert row.n_groups == 250_001
     nothing = materialize(align_tokens(docs.limit(0), BYTE_LEVEL, PIECES), new_work_dir(spark, "aligned"))
     assert describe_alignment(nothing).count() == 0
