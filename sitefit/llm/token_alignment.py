@@ -27,6 +27,8 @@ from tokenizers import Tokenizer
 
 from sitefit.llm.words import text_runs
 
+#: Aligned texts are read back in parts of about this many tokens.
+PART_TOKENS = 1 << 19
 SPACE_MARK = "▁"
 #: How byte-level tokenizers split texts before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -180,6 +182,14 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str,
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, SCHEMA)
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``PART_TOKENS`` tokens, which bounds a task's memory."""
+    for batch in batches:
+        part = np.cumsum(batch.column("n_a").to_numpy(), dtype=np.int64) // PART_TOKENS
+        bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(i, j - i) for i, j in zip(bounds, bounds[1:]) if j > i)
+
+
 class Aligned:
     """The columns of a batch of aligned texts as flat arrays."""
 
@@ -196,7 +206,7 @@ class Aligned:
 def link_counts(aligned: DataFrame) -> DataFrame:
     """``a_id``, ``b_id`` and ``n``: how often two tokens end together in the whole corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             links, n = np.unique(Aligned(batch).links, return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(links >> 32, pa.int32()), pa.array(links & 0xFFFFFFFF, pa.int32()), pa.array(n)],
@@ -243,7 +253,7 @@ def describe_alignment(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, best = sent.value
-        for batch in batches:
+        for batch in parts(batches):
             found = Aligned(batch)
             at = np.searchsorted(keys, found.links)
             sums = [np.diff(np.append(0, np.cumsum(x[at]))[found.cuts]) for x in (best.astype(np.int64), counts)]
