@@ -117,6 +117,7 @@ class EnrichConfig:
     thin_report: str = "Conteúdo insuficiente para análise."
     fetch_error_report: str = "Erro ao acessar site"
     all_failed_prefix: str = "Erro na análise (Todos modelos falharam): "
+    unreadable_prefix: str = "Erro na análise: "
     profile_id: int = 1
 
 

@@ -93,6 +93,7 @@ class RecordedModelCalls:
     """Outcomes replayed from logged attempts: each row's latest run."""
 
     attempts: DataFrame
+    serial = False
 
     def outcomes(self, requests: DataFrame) -> DataFrame:
         """Outcome per requested ``row_id`` (rows never attempted get none)."""
@@ -104,14 +105,28 @@ class RecordedModelCalls:
         return requests.select("row_id").join(latest, "row_id")
 
 
+@dataclass
+class RecordedRun:
+    """Outcomes replayed from the logged attempts of one run, made row by row in table order."""
+
+    attempts: DataFrame
+    run_id: int
+    serial = True
+
+    def outcomes(self, requests: DataFrame) -> DataFrame:
+        """Outcome per requested ``row_id`` (rows not attempted in this run get none)."""
+        run = M.infer_with_fallback(self.attempts.where(F.col("run_id") == self.run_id))
+        return requests.select("row_id").join(run, "row_id")
+
+
 @dataclass
 class LiveModelLadder:
     """Calls ``client(model, prompt) -> str`` over an ordered model list, per partition.
 
-    The first success wins; an error whose text marks an exhausted quota defers this row and
-    every later row of the partition (the partition's circuit breaker); any other error
-    moves to the next model, as does an empty or unreadable response; when all fail the last
-    error is reported. ``pause_seconds`` is the pause between rows over the whole job:
+    The first answer wins; an answer without text is an error at once. An error whose text marks
+    an exhausted quota defers this row and every later row of the partition (the partition's
+    circuit breaker); any other error moves to the next model; when all fail the last error is
+    reported. ``pause_seconds`` is the pause between rows over the whole job:
     each of the ``callers`` partitions waits that long times their number after every row. Errors come back as
     rows, never as task failures, so a retried task does not lose finished rows.
     """
@@ -122,6 +137,12 @@ class LiveModelLadder:
     callers: int = 8
     quota_markers: Sequence[str] = config.QUOTA_MARKERS
     all_failed_prefix: str = config.DEFAULT_ENRICH.all_failed_prefix
+    unreadable_prefix: str = config.DEFAULT_ENRICH.unreadable_prefix
+
+    @property
+    def serial(self) -> bool:
+        """Whether rows are asked strictly in table order."""
+        return self.callers == 1
 
     def _run_partition(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = self.client_factory()
@@ -135,20 +156,20 @@ class LiveModelLadder:
                 else:
                     for i, model in enumerate(self.models, start=1):
                         try:
-                            report = client(model, prompt)
-                            if not isinstance(report, str) or not report.strip():
-                                raise ValueError("unreadable model response")
-                            status, rank = "ok", i
-                            break
+                            answer = client(model, prompt)
                         except Exception as exc:
                             last_error = str(exc)
                             if any(m in last_error.lower() for m in self.quota_markers):
                                 status, stopped = "deferred", True
                                 break
-                    if status == "model_error":
+                            continue
+                        if isinstance(answer, str) and answer.strip():
+                            status, rank, report = "ok", i, answer
+                        else:
+                            report = self.unreadable_prefix + "unreadable model response"
+                        break
+                    else:
                         report = self.all_failed_prefix + (last_error or "")
-                    if status == "deferred":
-                        report = None
                     if self.pause_seconds:
                         time.sleep(self.pause_seconds * self.callers)
                 out.append((int(row_id), status, rank, report))
@@ -161,48 +182,44 @@ class LiveModelLadder:
             "run_id", F.lit(None).cast("long"))
 
 
-def resolve_outcome(pending: DataFrame, fetched: DataFrame, documents: DataFrame,
-                    outcomes: DataFrame, backend_configured: bool = True,
-                    cfg: EnrichConfig = config.DEFAULT_ENRICH) -> DataFrame:
-    """Final status, label and report of each pending row, by the first matching rule.
+def site_outcomes(pending: DataFrame, fetched: DataFrame, documents: DataFrame,
+                  backend_configured: bool = True, cfg: EnrichConfig = config.DEFAULT_ENRICH) -> DataFrame:
+    """What each pending row's site decides before any model call.
 
-    Rows without a crawlable URL are skipped before the joins, where the many nulls and
-    placeholders would each meet in one task.
+    Adds ``status``: 'skipped', 'fetch_error' or 'gated' with the label and report that follow
+    from it, or null for rows that a model must judge. Rows without a crawlable URL are skipped
+    before the joins, where the many nulls and placeholders would each meet in one task.
     """
     crawlable = TX.is_crawlable("url")
-    skipped = pending.where(~crawlable).select("row_id", F.lit("skipped").alias("status"), "label", "report")
-    pending = pending.where(crawlable)
+    skipped = pending.where(~crawlable).select("row_id", "url", F.lit("skipped").alias("status"), "label", "report")
     gate = gate_content(documents, backend_configured, cfg).select(
         F.col("url").alias("__gurl"), F.col("report").alias("__greport"))
     fetch = fetched.select(F.col("url").alias("__furl"), F.col("ok").alias("__ok"))
-    out = outcomes.select(F.col("row_id").alias("__rid"), F.col("status").alias("__st"),
-                          F.col("report").alias("__response"))
-    j = (
-        pending.join(fetch, pending["url"] == fetch["__furl"], "left")
-        .join(gate, pending["url"] == gate["__gurl"], "left")
-        .join(out, pending["row_id"] == out["__rid"], "left")
-    )
-    fetch_ok = F.coalesce(F.col("__ok"), F.lit(False))
+    j = pending.where(crawlable)
+    j = j.join(fetch, j["url"] == fetch["__furl"], "left").join(gate, j["url"] == gate["__gurl"], "left")
+    failed = ~F.coalesce(F.col("__ok"), F.lit(False))
     gated = F.col("__gurl").isNotNull()
-    st = F.col("__st")
-    status = (
-        F.when(~fetch_ok, "fetch_error")
-        .when(gated, "gated")
-        .when(st.isNull(), "not_attempted")
-        .otherwise(st)
-    )
-    label = (
-        F.when(~fetch_ok, F.lit(config.ERROR_LABEL))
-        .when(gated, F.lit(config.GATED_LABEL))
-        .when(st.isNull() | (st == "deferred"), F.col("label"))
-        .when(st == "model_error", F.lit(config.ERROR_LABEL))
-        .otherwise(TX.parse_label("__response"))
-    )
-    report = (
-        F.when(~fetch_ok, F.lit(cfg.fetch_error_report))
-        .when(gated, F.col("__greport"))
-        .when(st.isNull() | (st == "deferred"), F.col("report"))
-        .otherwise(F.col("__response"))
-    )
-    resolved = j.select("row_id", status.alias("status"), label.alias("label"), report.alias("report"))
-    return resolved.unionByName(skipped)
+    judged = j.select(
+        "row_id", "url", F.when(failed, "fetch_error").when(gated, "gated").alias("status"),
+        F.when(failed, F.lit(config.ERROR_LABEL)).when(gated, F.lit(config.GATED_LABEL)).otherwise(F.col("label")).alias("label"),
+        F.when(failed, F.lit(cfg.fetch_error_report)).when(gated, F.col("__greport")).otherwise(F.col("report")).alias("report"))
+    return judged.unionByName(skipped)
+
+
+def with_model_outcomes(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Complete ``site_outcomes`` with the model's answers: row_id, status, label, report."""
+    answers = outcomes.select(F.col("row_id").alias("__rid"), F.col("status").alias("__st"), F.col("report").alias("__response"))
+    j = rows.join(answers, (rows["row_id"] == answers["__rid"]) & rows["status"].isNull(), "left")
+    kept = F.col("status").isNotNull() | F.col("__st").isNull() | (F.col("__st") == "deferred")
+    return j.select(
+        "row_id", F.coalesce("status", "__st", F.lit("not_attempted")).alias("status"),
+        F.when(kept, F.col("label")).when(F.col("__st") == "model_error", F.lit(config.ERROR_LABEL))
+        .otherwise(TX.parse_label("__response")).alias("label"),
+        F.when(kept, F.col("report")).otherwise(F.col("__response")).alias("report"))
+
+
+def resolve_outcome(pending: DataFrame, fetched: DataFrame, documents: DataFrame,
+                    outcomes: DataFrame, backend_configured: bool = True,
+                    cfg: EnrichConfig = config.DEFAULT_ENRICH) -> DataFrame:
+    """Final status, label and report of each pending row, by the first matching rule."""
+    return with_model_outcomes(site_outcomes(pending, fetched, documents, backend_configured, cfg), outcomes)

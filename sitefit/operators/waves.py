@@ -39,10 +39,12 @@ class LogFetcher:
         return got.select("url", usable.alias("usable"), F.when(usable, F.col("text")).alias("text"))
 
 
-def crawl_in_waves(relevant: DataFrame, fetcher, work: str, max_waves: int = 10) -> DataFrame:
+def crawl_in_waves(relevant: DataFrame, fetcher, work: str, max_waves: int = 10,
+                   seeds: DataFrame | None = None) -> DataFrame:
     """Chosen sub-pages (url, slot, pos, target, wave) after running the waves.
 
-    ``relevant`` holds the candidate links (url, pos, target, k). Per seed the state is one
+    ``relevant`` holds the candidate links (url, pos, target, k); ``seeds`` the URLs of wave 1,
+    whose fetches are kept and reused for links that lead to a seed. Per seed the state is one
     row: k, how far down its candidate list it has tried, and the targets chosen so far.
     Each wave writes its fetches and the new state. Stops when no seed can progress or
     after ``max_waves`` waves in total (wave 1 being the seed fetches).
@@ -55,6 +57,8 @@ def crawl_in_waves(relevant: DataFrame, fetcher, work: str, max_waves: int = 10)
     state = cands.groupBy("url").agg(F.first("k").alias("k")).select(
         "url", "k", F.lit(0).alias("last_pos"), F.array().cast(picks_type).alias("picks"))
     fetched = spark.createDataFrame([], "url string, usable boolean")
+    if seeds is not None:
+        fetched = materialize(fetcher.fetch(seeds).select("url", "usable"), f"{work}/wave=1/fetched")
     for wave in range(2, max_waves + 1):
         open_seeds = state.where(F.size("picks") < F.col("k")).select(
             F.col("url").alias("__seed"), "last_pos", F.size("picks").alias("n_chosen"),

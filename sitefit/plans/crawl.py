@@ -18,6 +18,7 @@ from sitefit.config import CrawlConfig
 from sitefit.operators import crawl as C
 from sitefit.operators import schedule as S
 from sitefit.operators import waves as W
+from sitefit.operators.fetch import LiveFetcher, PageLog
 from sitefit.sources.tables import materialize, materialize_bucketed, new_work_dir, read_table
 
 
@@ -150,9 +151,33 @@ def assemble_site_document(spark: SparkSession, root: str) -> DataFrame:
     return Crawl.from_root(spark, root).documents
 
 
-def crawl_sites(spark: SparkSession, root: str) -> DataFrame:
+def live_pages(spark: SparkSession, master: DataFrame, fetcher: LiveFetcher, pages_dir: str,
+               cfg: CrawlConfig = config.DEFAULT_CRAWL, max_waves: int = 10, parts: int = 1) -> DataFrame:
+    """Fetch the master's seeds and, in waves, the sub-pages their documents need.
+
+    Returns the log kept in ``pages_dir``, over which a crawl chooses what the waves chose. A
+    crawl that stopped continues there: pages it holds are not requested again.
+    """
+    log = PageLog(spark, pages_dir, fetcher, parts, cfg)
+    log.add(C.seeds(master))
+    first = Crawl(spark, master, log.fetches(), cfg)
+    W.crawl_in_waves(first.relevant, log, f"{first.work}/waves", max_waves)
+    return log.fetches()
+
+
+def site_pages(spark: SparkSession, root: str, master: DataFrame, fetcher: LiveFetcher | None,
+               pages_dir: str | None) -> DataFrame:
+    """The pages to crawl: the stored fetch log, or what ``fetcher`` gets."""
+    if fetcher is None:
+        return read_table(spark, root, "site_pages")
+    return live_pages(spark, master, fetcher, pages_dir or new_work_dir(spark, "pages"))
+
+
+def crawl_sites(spark: SparkSession, root: str, fetcher: LiveFetcher | None = None,
+                pages_dir: str | None = None) -> DataFrame:
     """The whole one-hop crawl: per seed its fetch outcome, depth class and site document."""
-    crawl = Crawl.from_root(spark, root)
+    master = read_table(spark, root, "master_entries")
+    crawl = Crawl(spark, master, site_pages(spark, root, master, fetcher, pages_dir))
     docs = C.site_documents(crawl.seeded, crawl.top, crawl.cfg)
     return docs.select(
         "url", "ok", "depth", F.col("n_chars").alias("home_chars"), "n_subpages", "document",
@@ -269,4 +294,4 @@ def crawl_in_waves(spark: SparkSession, root: str, max_waves: int = 10) -> DataF
     """The sub-page crawl run in waves, each URL fetched at most once; equals the one-shot choice."""
     crawl = Crawl.from_root(spark, root)
     fetcher = W.LogFetcher(crawl.pages, crawl.cfg)
-    return W.crawl_in_waves(crawl.relevant, fetcher, f"{crawl.work}/waves", max_waves)
+    return W.crawl_in_waves(crawl.relevant, fetcher, f"{crawl.work}/waves", max_waves, C.seeds(crawl.master))

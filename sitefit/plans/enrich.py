@@ -7,6 +7,7 @@ run's results per batch, and write the master with the results applied as a new
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,83 @@ from sitefit import config
 from sitefit.functions import text as TX
 from sitefit.operators import enrich as E
 from sitefit.operators import results as RS
-from sitefit.plans.crawl import Crawl
+from sitefit.operators.fetch import LiveFetcher
+from sitefit.plans.crawl import Crawl, site_pages
 from sitefit.sources import versions
 from sitefit.sources.tables import materialize, new_work_dir, path_exists, read_table
 
 RESULTS_SCHEMA = ("result_id long, row_id long, status string, label string, report string, "
-                  "written_at timestamp, run_id int, batch_id int")
+                  "written_at timestamp, base_version int, run_id int, batch_id int")
 WRITTEN_STATUSES = ("ok", "fetch_error", "gated", "model_error")
 
 
+@dataclass
+class ResultLog:
+    """Results of enrichment runs under ``path``, in a folder per run and batch that is only ever added.
+
+    Each result names the master version it was computed from and is applied to that version
+    alone. So a version that has taken in its results, or was reset since, never gets them again.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def rows(self) -> DataFrame:
+        """All results, and the rows at which runs stopped (status 'deferred')."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], RESULTS_SCHEMA)
+        return self.spark.read.schema(RESULTS_SCHEMA).parquet(self.path)
+
+    def since(self, version: int) -> DataFrame:
+        """The results to apply to a master version."""
+        return self.rows().where((F.col("base_version") == version) & (F.col("status") != "deferred"))
+
+    def next_run(self) -> int:
+        return versions.next_number(self.spark, self.path, "run_id")
+
+    def add(self, resolved: DataFrame, run_id: int, base_version: int) -> None:
+        """Keep a batch's results."""
+        run = f"{self.path}/run_id={run_id}"
+        batch_id = versions.next_number(self.spark, run, "batch_id")
+        written_at = datetime.now(timezone.utc).replace(tzinfo=None)
+        resolved.where(F.col("status").isin(*WRITTEN_STATUSES, "deferred")).select(
+            F.col("row_id").alias("result_id"), "row_id", "status", "label", "report",
+            F.lit(written_at).alias("written_at"), F.lit(base_version).alias("base_version"),
+        ).write.mode("errorifexists").parquet(f"{run}/batch_id={batch_id}")
+
+
+def run_batches(log: ResultLog, run_id: int, base_version: int, rows: DataFrame, requests: DataFrame,
+                backend, batches: int, work: str) -> DataFrame:
+    """Ask the model about ``rows`` in table order, batch by batch, and keep each batch's results.
+
+    ``rows`` are stored ``site_outcomes``, ``requests`` what the backend needs of those that a
+    model must judge. The first deferred row ends the run: no later batch starts, and if the
+    backend asks row by row, later rows of the batch stay as they are too. Returns ``row_id``
+    and ``status`` of the rows that the run reached.
+    """
+    cuts = rows.agg(F.percentile_approx("row_id", [k / batches for k in range(1, batches)] or [1.0])).first()[0]
+    bounds = [None, *(cuts or [])[:batches - 1], None]
+    reached = None
+    for batch, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        inside = F.lit(True)
+        if low is not None:
+            inside = inside & (F.col("row_id") > low)
+        if high is not None:
+            inside = inside & (F.col("row_id") <= high)
+        # Model calls have side effects and cost money: their outcomes are written before any reuse.
+        resolved = materialize(
+            E.with_model_outcomes(rows.where(inside), backend.outcomes(requests.where(inside))), f"{work}/{run_id}/{batch}")
+        stop = resolved.where("status = 'deferred'").agg(F.min("row_id")).first()[0]
+        if stop is not None and getattr(backend, "serial", False):
+            resolved = resolved.where(F.col("row_id") <= stop)
+        log.add(resolved, run_id, base_version)
+        found = resolved.select("row_id", "status")
+        reached = found if reached is None else reached.unionByName(found)
+        if stop is not None:
+            break
+    return reached
+
+
 def gate_content(spark: SparkSession, root: str, backend_configured: bool = True) -> DataFrame:
     """Site documents that are not sent to the model."""
     return E.gate_content(Crawl.from_root(spark, root).documents, backend_configured)
@@ -57,60 +126,37 @@ def requests_for(pending: DataFrame, documents: DataFrame, profiles: DataFrame,
     return pending.join(prompts, pending["url"] == prompts["__url"]).select("row_id", "prompt")
 
 
-def stored_results(spark: SparkSession, results_dir: str) -> DataFrame | None:
-    """The results that earlier runs and batches finished writing, if there is a folder."""
-    if not path_exists(spark, results_dir):
-        return None
-    return spark.read.schema(RESULTS_SCHEMA).parquet(results_dir)
-
-
 def enrich_pending(spark: SparkSession, root: str, backend=None, table: str | None = None,
-                   results_dir: str | None = None, profile_id: int = 1, batches: int = 1) -> DataFrame:
+                   results_dir: str | None = None, profile_id: int = 1, batches: int = 1,
+                   fetcher: LiveFetcher | None = None, pages_dir: str | None = None) -> DataFrame:
     """Crawl, gate, classify and write back every pending crawlable row.
 
     The job continues from the latest version in ``table`` and from the results in
-    ``results_dir``, so finished rows are neither crawled nor sent to the model again. Results
-    are saved after each of ``batches`` parts of the work: a stopped run loses one part at most.
+    ``results_dir`` that this version lacks, so finished rows are neither crawled nor sent to
+    the model again, unless they were reset. Results are saved after each of ``batches`` parts
+    of the work: a stopped run loses one part at most. With a ``fetcher``, pages are requested
+    and kept in ``pages_dir``; without one, they come from the stored fetch log.
 
     Output: the new master version, with ``status`` (this run's outcome; null for rows that
-    were not pending). Rows that are skipped, deferred or not attempted keep their values and
-    stay pending for the next run.
+    were not pending or that a quota stop left for the next run). Rows that are skipped,
+    deferred or not attempted keep their values and stay pending.
     """
     work = new_work_dir(spark, "enrich")
-    table, results_dir = table or f"{work}/master", results_dir or f"{work}/results"
-    written = versions.latest_version(spark, table)
-    master = read_table(spark, root, "master_entries") if written is None else versions.read_version(spark, table, written)
-    if (earlier := stored_results(spark, results_dir)) is not None:
-        master = materialize(RS.apply_results(master, earlier), f"{work}/resumed")
-    crawl = Crawl(spark, master.where(TX.is_pending("label")), read_table(spark, root, "site_pages"))
-    pending = _pending_rows(crawl)
-    run_id = versions.next_number(spark, results_dir, "run_id")
+    table, log = table or f"{work}/master", ResultLog(spark, results_dir or f"{work}/results")
+    base = versions.latest_version(spark, table) or 0
+    master = versions.read_version(spark, table, base) if base else read_table(spark, root, "master_entries")
+    master = materialize(RS.apply_results(master, log.since(base)), f"{work}/resumed")
+    waiting = master.where(TX.is_pending("label"))
+    crawl = Crawl(spark, waiting, site_pages(spark, root, waiting, fetcher, pages_dir))
+    rows = materialize(E.site_outcomes(_pending_rows(crawl), crawl.fetched, crawl.documents), f"{work}/rows")
+    requests = rows.where("status IS NULL")
     if backend is None:
         backend = E.RecordedModelCalls(read_table(spark, root, "model_attempts"))
-        requests = pending
     else:
-        requests = requests_for(pending, crawl.documents, read_table(spark, root, "candidate_profiles"), profile_id)
-
-    status = None
-    for batch_id in range(1, batches + 1):
-        in_batch = F.pmod(F.xxhash64("row_id"), F.lit(batches)) == batch_id - 1
-        rows = pending.where(in_batch)
-        # Model calls have side effects (and cost): write their outcomes once before any reuse.
-        outcomes = materialize(backend.outcomes(requests.where(in_batch)), f"{work}/outcomes/{batch_id}")
-        resolved = materialize(
-            E.resolve_outcome(rows, crawl.fetched, crawl.documents, outcomes)
-            .select("row_id", "status", "label", "report"), f"{work}/resolved/{batch_id}")
-        written_at = datetime.now(timezone.utc).replace(tzinfo=None)
-        resolved.where(F.col("status").isin(list(WRITTEN_STATUSES))).select(
-            F.col("row_id").alias("result_id"), "row_id", "status", "label", "report",
-            F.lit(written_at).alias("written_at"),
-        ).write.mode("errorifexists").parquet(f"{results_dir}/run_id={run_id}/batch_id={batch_id}")
-        found = resolved.select(F.col("row_id").alias("__rid"), "status")
-        status = found if status is None else status.unionByName(found)
-
-    version = versions.write_version(RS.apply_results(master, stored_results(spark, results_dir)), table)
-    new_master = versions.read_version(spark, table, version)
-    return new_master.join(status, new_master["row_id"] == status["__rid"], "left").drop("__rid")
+        requests = requests_for(requests, crawl.documents, read_table(spark, root, "candidate_profiles"), profile_id)
+    status = run_batches(log, log.next_run(), base, rows, requests, backend, batches, f"{work}/resolved")
+    version = versions.write_version(RS.apply_results(master, log.since(base)), table)
+    return versions.read_version(spark, table, version).join(status, "row_id", "left")
 
 
 def _labelled_pages(crawl: Crawl) -> DataFrame:

@@ -96,7 +96,8 @@ def scrub_audit(spark: SparkSession, root: str) -> DataFrame:
     return I.scrub_audit(files, I.clean_legacy_grades(legacy))
 
 
-def _drops(spark: SparkSession, root: str) -> DataFrame:
+def drop_records(spark: SparkSession, root: str) -> DataFrame:
+    """The records of all readable drop files."""
     return CB.records(_tokenized(spark, root, "drop"))
 
 
@@ -111,7 +112,7 @@ def ingest_drop_files(spark: SparkSession, root: str, table: str | None = None,
     master = read_table(spark, root, "master_entries")
     work = new_work_dir(spark, "ingest")
     table = table or f"{work}/master"
-    inserted = materialize(I.new_rows(master, _drops(spark, root)), f"{work}/inserted")
+    inserted = materialize(I.new_rows(master, drop_records(spark, root)), f"{work}/inserted")
     merged = I.with_new_rows(master, inserted)
     I.backlog_audit(merged).write.parquet(f"{reports or work + '/reports'}/audit")
     if inserted.isEmpty():
@@ -123,4 +124,4 @@ def ingest_drop_files(spark: SparkSession, root: str, table: str | None = None,
 def backlog_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows loaded, added by the merge, pending and crawlable."""
     master = read_table(spark, root, "master_entries")
-    return I.backlog_audit(I.merge_new_rows(master, _drops(spark, root)))
+    return I.backlog_audit(I.merge_new_rows(master, drop_records(spark, root)))

@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from sitefit import config
-from sitefit.functions.text import parse_label
+from sitefit.functions.text import is_quota_error, parse_label
 from sitefit.operators import enrich as E
 from sitefit.plans import enrich as N
 
@@ -134,6 +134,7 @@ class CountingBackend:
 
 def test_a_stopped_run_keeps_its_batches_and_the_next_asks_only_for_the_rest(spark, root, tmp_path):
     attempts = spark.read.parquet(f"{root}/model_attempts.parquet")
+    attempts = attempts.where(~is_quota_error("error"))  # a quota error would end the run after the first batch
     table, results = str(tmp_path / "master"), str(tmp_path / "results")
     first = CountingBackend(attempts, batches=1)
     with pytest.raises(RuntimeError, match="stopped"):
@@ -149,9 +150,9 @@ def test_a_stopped_run_keeps_its_batches_and_the_next_asks_only_for_the_rest(spa
     assert not done & set().union(*third.asked)
 
 
-def test_unreadable_responses_are_errors(spark):
+def test_unreadable_responses_are_errors_at_once(spark):
     def client():
-        return lambda model, prompt: None if model == "m1" else " "
+        return lambda model, prompt: None if model == "m1" else "Fit Alto"
     ladder = E.LiveModelLadder(client, ["m1", "m2"])
     row = ladder.outcomes(spark.createDataFrame([(1, "p")], "row_id long, prompt string")).first()
-    assert (row["status"], row["report"]) == ("model_error", config.DEFAULT_ENRICH.all_failed_prefix + "unreadable model response")
+    assert (row["status"], row["report"]) == ("model_error", config.DEFAULT_ENRICH.unreadable_prefix + "unreadable model response")
