@@ -22,6 +22,7 @@ from sitefit import config
 from sitefit.config import CrawlConfig
 from sitefit.functions import text as T
 from sitefit.functions.html import page_parts
+from sitefit.functions.skew import join_spread
 
 
 def current_fetches(site_pages: DataFrame) -> DataFrame:
@@ -193,10 +194,13 @@ def usable_subpages(pages: DataFrame, cfg: CrawlConfig = config.DEFAULT_CRAWL) -
 
 def join_subpages(relevant: DataFrame, pages: DataFrame,
                   cfg: CrawlConfig = config.DEFAULT_CRAWL) -> DataFrame:
-    """Relevant links whose target page is usable and substantial, with its clean text."""
+    """Relevant links (a stored table) whose target page is usable and substantial, with its clean text.
+
+    The links to a page that most sites share are spread over several tasks.
+    """
     texts = usable_subpages(pages, cfg).select(F.col("url").alias("target"),
                                                F.col("text").alias("sub_text"))
-    return relevant.join(texts, "target")
+    return join_spread(relevant, texts, "target")
 
 
 def top_links_per_page(relevant: DataFrame, pages: DataFrame,
@@ -209,7 +213,7 @@ def top_links_per_page(relevant: DataFrame, pages: DataFrame,
     passes through the ranking shuffles.
     """
     ok_urls = usable_subpages(pages, cfg).select(F.col("url").alias("target"))
-    passed = relevant.join(ok_urls, "target", "left_semi")
+    passed = join_spread(relevant, ok_urls, "target", "left_semi")
     first = passed.groupBy("url", "target").agg(
         F.min(F.struct("pos", "anchor", "k")).alias("f")
     ).select("url", "target", "f.pos", "f.anchor", "f.k")

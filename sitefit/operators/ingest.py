@@ -134,3 +134,33 @@ def backlog_audit(merged: DataFrame) -> DataFrame:
         F.count_if(T.is_pending("label")).alias("pending"),
         F.count_if(T.is_pending("label") & T.is_crawlable("url")).alias("crawlable"),
     )
+
+
+def rebuild(master: DataFrame, delivered: DataFrame) -> DataFrame:
+    """One fullest record per site from the master and all delivered records.
+
+    Records count in this order: the master by row_id, then files by path and position. Those of
+    one normalized URL are one site; a record without a crawlable URL stays alone. Each field is
+    the first that isn't blank; label and report come together from the first record with a fit
+    label. Every field is a partial minimum over the order, so a site with very many records is
+    reduced before the shuffle.
+    """
+    place = ["__new", "__row", "__path", "__pos"]
+    known = master.select(F.lit(0).alias("__new"), F.col("row_id").alias("__row"), F.lit("").alias("__path"),
+                          F.lit(0).cast("long").alias("__pos"), *ROSTER)
+    files = delivered.select(F.lit(1).alias("__new"), F.lit(None).cast("long").alias("__row"), F.col("path").alias("__path"),
+                             F.col("pos").alias("__pos"), *ROSTER)
+    records = known.unionByName(files)
+    filled = {c: T.strip(c) != "" for c in ("name", "organization", "topics", "email")}
+    fits = T.in_set(F.lower(T.strip("label")), [label.lower() for label in config.FIT_LABELS])
+
+    sites = records.where(T.is_crawlable("url")).groupBy(T.url_key("url").alias("__key")).agg(
+        F.min("__row").alias("first_row_id"), F.count(F.lit(1)).alias("n_records"), F.min(F.struct(*place, "url"))["url"].alias("url"),
+        *[F.min(F.when(ok, F.struct(*place, c)))[c].alias(c) for c, ok in filled.items()],
+        F.min(F.when(fits, F.struct(*place, "label", "report"))).alias("fit"))
+    lone = records.where(~T.is_crawlable("url")).select(
+        F.col("__row").alias("first_row_id"), F.lit(1).cast("long").alias("n_records"), "url",
+        *[F.when(ok, F.col(c)).alias(c) for c, ok in filled.items()],
+        F.when(fits, F.col("label")).alias("label"), F.when(fits, F.col("report")).alias("report"))
+    return sites.withColumns({"label": F.col("fit.label"), "report": F.col("fit.report")}).select(*lone.columns).unionByName(
+        lone).select("first_row_id", "n_records", *ROSTER)

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from sitefit import config
 from sitefit.config import CrawlConfig
 from sitefit.operators import crawl as C
+from sitefit.operators import groups as G
 from sitefit.operators import schedule as S
 from sitefit.operators import waves as W
 from sitefit.operators.fetch import LiveFetcher, PageLog
+from sitefit.operators.matching import match_profiles
 from sitefit.sources.tables import materialize, materialize_bucketed, new_work_dir, read_table
 
 
@@ -73,7 +75,7 @@ class Crawl:
 
     @cached_property
     def relevant(self) -> DataFrame:
-        return C.select_relevant_links(self.resolved, self.cfg.rules)
+        return materialize(C.select_relevant_links(self.resolved, self.cfg.rules), f"{self.work}/relevant")
 
     @cached_property
     def joined(self) -> DataFrame:
@@ -295,3 +297,16 @@ def crawl_in_waves(spark: SparkSession, root: str, max_waves: int = 10) -> DataF
     crawl = Crawl.from_root(spark, root)
     fetcher = W.LogFetcher(crawl.pages, crawl.cfg)
     return W.crawl_in_waves(crawl.relevant, fetcher, f"{crawl.work}/waves", max_waves, C.seeds(crawl.master))
+
+
+def research_group_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that several people's sites link to, and how well these people fit."""
+    crawl = Crawl.from_root(spark, root)
+    return G.research_group_fit(crawl.master, crawl.resolved)
+
+
+def match_profiles_to_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Every site's likeness to every candidate profile, to ask the model about the likeliest first."""
+    crawl = Crawl.from_root(spark, root)
+    documents = materialize(crawl.documents.select("url", "document"), f"{crawl.work}/documents")
+    return match_profiles(documents, read_table(spark, root, "candidate_profiles"), f"{crawl.work}/matching")

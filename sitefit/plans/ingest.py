@@ -125,3 +125,19 @@ def backlog_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows loaded, added by the merge, pending and crawlable."""
     master = read_table(spark, root, "master_entries")
     return I.backlog_audit(I.merge_new_rows(master, drop_records(spark, root)))
+
+
+def rebuild_roster(spark: SparkSession, root: str, table: str | None = None, reports: str | None = None) -> DataFrame:
+    """The roster rebuilt from the master and every delivered file, one fullest record per site.
+
+    The master is kept as a version of ``table`` before the rebuilt roster becomes the next one.
+    Reports: ``rejects``, the files that can't be read.
+    """
+    work = new_work_dir(spark, "rebuild")
+    table = table or f"{work}/master"
+    files = _tokenized(spark, root)
+    _rejects(files).write.parquet(f"{reports or work + '/reports'}/rejects")
+    master = read_table(spark, root, "master_entries")
+    versions.write_version(master, table)
+    version = versions.write_version(I.rebuild(master, CB.records(files)), table)
+    return versions.read_version(spark, table, version)
