@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from sitefit.sources.tables import materialize, new_work_dir
 
-#: Slots in a period: weights are multiples of one thousandth.
+#: Slots in a period at least: weights are multiples of one thousandth or less.
 PERIOD = 1000
+#: Slots a period has for each source at least, so that a slot for each hardly shifts the weights.
+SOURCE_SLOTS = 10
 BLOCK_CHARS = 100_000
 #: Running lengths within a source are summed in this many parts, so that no task holds a source.
 PARTS = 1024
@@ -29,30 +31,30 @@ def tempered_weights(totals: DataFrame, power: float) -> DataFrame:
     return totals.select("source", F.pow(F.col("chars").cast("double"), F.lit(power)).alias("weight"))
 
 
-def slot_parts(weights: DataFrame) -> DataFrame:
-    """Whole slots per period for each source, at least one each, ``PERIOD`` in all.
-
-    There is one row per source, at most ``PERIOD`` in all.
-    """
+def slot_parts(weights: DataFrame, period: int) -> DataFrame:
+    """Whole slots per period for each source, at least one each, ``period`` in all."""
     every = Window.partitionBy()
     order = Window.orderBy(F.desc("rest"), F.col("source").asc_nulls_first())
     exact = weights.where("weight > 0").select(
         "source", (F.col("weight") / F.sum("weight").over(every)
-                   * (F.lit(PERIOD) - F.count(F.lit(1)).over(every))).alias("exact"))
+                   * (F.lit(period) - F.count(F.lit(1)).over(every))).alias("exact"))
     return exact.select("source", (F.floor("exact") + 1).alias("whole"), (F.col("exact") - F.floor("exact")).alias("rest")).select(
-        "source", (F.col("whole") + (F.row_number().over(order) <= F.lit(PERIOD) - F.sum("whole").over(every)).cast("int")).cast("int").alias("parts"))
+        "source", (F.col("whole") + (F.row_number().over(order) <= F.lit(period) - F.sum("whole").over(every)).cast("int")).cast("int").alias("parts"))
 
 
-def schedule(parts: DataFrame) -> DataFrame:
-    """``source``, ``nth`` (its block within the period), ``slot`` and ``parts``: ``PERIOD`` rows."""
+def schedule(parts: DataFrame, period: int) -> DataFrame:
+    """``source``, ``nth`` (its block within the period), ``slot`` and ``parts``: ``period`` rows.
+
+    Each slot looks at every source, so the work grows with the square of their number.
+    """
     step = f"""
-      aggregate(sequence(0, {PERIOD - 1}),
-        named_struct('done', transform(sources, s -> 0), 'slots', cast(array() AS array<int>)),
+      aggregate(sequence(0, {period - 1}),
+        named_struct('done', transform(sources, s -> 0L), 'slots', cast(array() AS array<int>)),
         (state, t) -> transform(array(array_min(transform(
             filter(sequence(0, size(sources) - 1), i ->
               state.done[i] < sources[i].parts
-              AND state.done[i] * {PERIOD} div sources[i].parts <= t),
-            i -> struct(((state.done[i] + 1) * {PERIOD} + sources[i].parts - 1) div sources[i].parts AS deadline, i AS i)))),
+              AND state.done[i] * {period} div sources[i].parts <= t),
+            i -> struct(((state.done[i] + 1) * {period} + sources[i].parts - 1) div sources[i].parts AS deadline, i AS i)))),
           next -> named_struct(
             'done', transform(state.done, (d, i) -> d + if(i = next.i, 1, 0)),
             'slots', concat(state.slots, array(next.i))))[0],
@@ -74,7 +76,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, power: float
     once a source has run out, its slots stay empty and the others keep their proportions. A
     null source is a source; a null text has length 0. Sources that ``weights`` leaves out or
     gives no positive weight are not part of the mix. Ties and repeated rows take neighbouring
-    places. There can be at most ``PERIOD`` sources.
+    places. There can be any number of sources; extra columns are ignored, an empty table stays
+    empty, and only the length of a text matters, however long it is.
     """
     spark = docs.sparkSession
     part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
@@ -86,7 +89,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, power: float
     if weights is None:
         totals = sums.groupBy("source").agg(F.greatest(F.sum("chars"), F.lit(1)).alias("chars"))
         weights = tempered_weights(totals, power)
-    plan = materialize(schedule(slot_parts(weights)), new_work_dir(spark, "schedule"))
+    weights = materialize(weights, new_work_dir(spark, "weights"))
+    period = max(PERIOD, SOURCE_SLOTS * weights.where("weight > 0").count())
+    plan = materialize(schedule(slot_parts(weights, period), period), new_work_dir(spark, "schedule"))
 
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select("source", "part", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("start"))
@@ -101,4 +106,4 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, power: float
         (F.col("block") % F.col("parts")).alias("nth"))
     return turns.alias("d").join(
         F.broadcast(plan).alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.nth") == F.col("p.nth"))
-    ).select("doc_id", "d.source", (F.col("period") * PERIOD + F.col("slot")).alias("slot"), "place")
+    ).select("doc_id", "d.source", (F.col("period") * period + F.col("slot")).alias("slot"), "place")

@@ -245,7 +245,7 @@ def test_the_digest_index_remembers_earlier_batches(spark):
 def test_the_mix_is_never_a_block_off_its_weights(spark, docs, nothing):
     weights = {"a": 0.5, "b": 0.3, None: 0.15, "c": 0.05}
     frame = spark.createDataFrame(list(weights.items()), "source string, weight double")
-    slots = sorted((r["slot"], r["source"], r["parts"]) for r in source_mix.schedule(source_mix.slot_parts(frame)).collect())
+    slots = sorted((r["slot"], r["source"], r["parts"]) for r in source_mix.schedule(source_mix.slot_parts(frame, source_mix.PERIOD), source_mix.PERIOD).collect())
     assert [s for s, _, _ in slots] == list(range(source_mix.PERIOD))
     done = Counter()
     for slot, source, parts in slots:
@@ -257,6 +257,17 @@ def test_the_mix_is_never_a_block_off_its_weights(spark, docs, nothing):
     assert source_mix.mix_sources(nothing).count() == 0
 
 
+def test_a_mix_of_very_many_sources_keeps_every_document(spark):
+    n = 1100  # one source holds half of the weight and a third of the documents
+    names = [0] * n + [k for k in range(1, n + 1) for _ in range(2)]
+    docs = spark.createDataFrame([(i, f"s{k}", "x" * 10) for i, k in enumerate(names)], "doc_id long, source string, text string")
+    weights = spark.createDataFrame([(f"s{k}", float(n) if k == 0 else 1.0) for k in range(n + 1)], "source string, weight double")
+    placed = source_mix.mix_sources(docs, weights, block_chars=10).orderBy("slot", "place").collect()
+    assert sorted(r["doc_id"] for r in placed) == list(range(len(names)))
+    for k in range(100, 1001, 100):
+        assert abs(sum(r["source"] == "s0" for r in placed[:k]) / k - 0.5) < 0.06
+
+
 def test_rules_predict_held_out_labels(spark, nothing):
     rng = random.Random(4)
     good = lambda: " ".join(rng.choices(["the", "of", "house", "river", "walks", "green", "quiet"], k=60)) + "."
