@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sitefit import config
 from sitefit.operators import ingest as I
 from sitefit.sources import csv_bodies as CB
-from sitefit.sources import versions
+from sitefit.sources import csv_folder, versions
 from sitefit.sources.tables import materialize, new_work_dir, read_table
 
 
@@ -141,3 +141,33 @@ def rebuild_roster(spark: SparkSession, root: str, table: str | None = None, rep
     versions.write_version(master, table)
     version = versions.write_version(I.rebuild(master, CB.records(files)), table)
     return versions.read_version(spark, table, version)
+
+
+def ingest_folder(spark: SparkSession, folder: str, master: DataFrame, table: str, pattern: str = "*.csv") -> DataFrame:
+    """Merge the raw CSV files lying in ``folder`` into the latest version of ``table``.
+
+    ``master`` is the roster to start from while ``table`` has no version. Every file is parsed
+    under its own header; records come by path and position, and only those with a new URL are
+    added. ``<table>-files`` remembers the files merged, so the next run reads only new and
+    replaced ones, and ``<table>-rejects`` the unreadable ones with the reason. The master is
+    written before the files are remembered: a run that stops in between repeats harmlessly.
+
+    Returns the master after this run.
+    """
+    work = new_work_dir(spark, "drop-folder")
+    if versions.latest_version(spark, table):
+        master = versions.read_version(spark, table)
+    changed = csv_folder.changed_files(spark, folder, f"{table}-files", pattern).select(
+        "*", F.lit("drop").alias("kind"), F.lit(None).cast("long").alias("file_id"), F.col("modified_at").alias("arrived_at"))
+    files = materialize(CB.tokenize(changed).drop("body"), f"{work}/tokenized")
+    if files.isEmpty():
+        return master
+    added = materialize(I.new_rows(master, CB.records(files)), f"{work}/added")
+    if not added.isEmpty():
+        merged = master.select(*config.MASTER_COLUMNS).unionByName(added.select(*config.MASTER_COLUMNS))
+        master = versions.read_version(spark, table, versions.write_version(merged, table))
+    rejected = files.where(F.col("reason").isNotNull())
+    if not rejected.isEmpty():
+        versions.write_version(rejected.select("path", "modified_at", "reason"), f"{table}-rejects")
+    versions.write_version(files.select(csv_folder.FILE_KEYS), f"{table}-files")
+    return master

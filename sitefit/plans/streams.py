@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitefit import config
+from sitefit.plans.sql_text import pending_sql
 from sitefit.sources.tables import new_work_dir, read_table, table_path
 from sitefit.streaming.backlog import BacklogCounts
 from sitefit.streaming.ingest_drops import DropIngest
 from sitefit.streaming.page_cache import PageCache
+from sitefit.streaming.retries import RetrySchedule
 from sitefit.streaming.sources import table_stream
 
 
@@ -64,3 +66,24 @@ WITH cur AS (
                              ORDER BY run_id DESC, batch_id DESC, result_id DESC) = 1)
 SELECT status, count(DISTINCT row_id) AS n_rows FROM cur GROUP BY status
 """
+
+
+def stream_retries(spark: SparkSession, root: str, work: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """When each failed row may be tried again, from written results read as a stream."""
+    work = work or new_work_dir(spark, "retries")
+    retries = RetrySchedule(f"{work}/updates")
+    source = table_stream(spark, table_path(root, "result_log"), max_files_per_trigger)
+    retries.start(source, f"{work}/checkpoint").awaitTermination()
+    return retries.schedule(spark)
+
+
+STREAM_RETRIES_SQL = f"""
+WITH r AS (SELECT DISTINCT row_id, run_id, batch_id, result_id, status, written_at, {pending_sql()} AS failed FROM result_log),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY run_id, batch_id, result_id) AS nth FROM r),
+rows AS (SELECT row_id, arg_max(status, nth) AS status, arg_max(failed, nth) AS failed, arg_max(written_at, nth) AS written_at,
+                max(nth) - coalesce(max(nth) FILTER (NOT failed), 0) AS failures
+         FROM ranked GROUP BY row_id)
+SELECT row_id, status, failures, written_at + to_seconds(least(3600 * pow(2, failures - 1), 30 * 86400)) AS retry_at
+FROM rows WHERE failed
+"""
