@@ -4,48 +4,45 @@ Quality votes, exact and near deduplication, source mixing and packing run in tu
 everything its predecessor kept. Every stage's result is written to the shared folder and read
 back, so a lost executor costs a stage's tasks and not the stages before it.
 
-Each row is a document of its own, also if its id is null or repeated: stages judge rows by a key
-that they drop again. They read stored tables, as a row is known by its file and its place there.
-All columns of the input are kept until the last stage.
+Each row is a document of its own, also if its id is null or repeated: stages judge rows by their
+number in the stored table, from its files in name order, and drop that number again. Of equal
+texts the first row stays. All columns of the input are kept until the last stage. Null texts are
+empty; the quality votes reject them. An empty table gives no sequences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitefit.functions.ranking import rank_sorted
 from sitefit.llm.digest_index import deduplicate
 from sitefit.llm.jobs import tokenizer_file
 from sitefit.llm.near_duplicates import near_duplicate_classes
-from sitefit.llm.packing import pack_documents
+from sitefit.llm.packing import pack_in_order, token_pieces
 from sitefit.llm.quality_votes import judge_quality
 from sitefit.llm.source_mix import mix_sources
 from sitefit.sources.tables import materialize, new_work_dir, read_table
 
 
-KEY = "__row_key"
-PLACE = "__row_place"
+KEY = "__row_number"
+FILE = "__row_file"
+SEQUENCE_TOKENS = 2048
 
 
-def _with_keys(docs: DataFrame) -> DataFrame:
-    """Add ``KEY``: the row's id, or a number above all ids where that is null or an earlier row's."""
-    spark = docs.sparkSession
-    placed = docs.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias(PLACE))
-    repeated = placed.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
-        F.min(PLACE).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id", "first")
-    others = placed.select("doc_id", PLACE).join(repeated, "doc_id", "left").where(
-        F.col("doc_id").isNull() | (F.col(PLACE) > F.col("first"))).select(PLACE)
-    top = max(docs.agg(F.max("doc_id")).first()[0] or 0, 0)
-    numbers = materialize(rank_sorted(others, [F.col(PLACE)], KEY), new_work_dir(spark, "row-keys"))
-    return placed.join(numbers, PLACE, "left").withColumn(
-        KEY, F.coalesce(F.col(KEY) + F.lit(top), F.col("doc_id").cast("long"))).drop(PLACE)
+def _with_numbers(docs: DataFrame) -> DataFrame:
+    """Add ``KEY``, the number of each row of a stored table. One row per file is joined to the rows."""
+    placed = docs.select("*", F.col("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(KEY))
+    earlier = Window.orderBy(FILE).rowsBetween(Window.unboundedPreceding, -1)
+    files = placed.groupBy(FILE).agg(F.count(F.lit(1)).alias("n")).select(
+        FILE, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__rows_before"))
+    files = materialize(files, new_work_dir(docs.sparkSession, "row-numbers"))
+    return placed.join(files, FILE).withColumn(KEY, F.col(KEY) + F.col("__rows_before")).drop(FILE, "__rows_before")
 
 
 def _kept(docs: DataFrame, judge: Callable[..., DataFrame]) -> DataFrame:
-    keyed = _with_keys(docs)
+    keyed = _with_numbers(docs)
     kept = judge(keyed, id_col=KEY).where("kept").select(F.col("doc_id").alias(KEY))
     return keyed.join(kept, KEY, "left_semi").select(docs.columns)
 
@@ -67,15 +64,22 @@ def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put all documents in the order of the source mix; files in name order hold that order."""
-    keyed = _with_keys(docs)
+    keyed = _with_numbers(docs)
     order = mix_sources(keyed, id_col=KEY).select(F.col("doc_id").alias(KEY), F.struct("slot", "place").alias("mix_order"))
     placed = keyed.select(KEY, F.struct(*docs.columns).alias("document")).join(order, KEY)
     return placed.repartitionByRange("mix_order").sortWithinPartitions("mix_order").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 2048 tokens."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Tokenize the documents and pack them in stretches of the source mix.
+
+    ``row`` tells documents apart whose ids are null or repeated.
+    """
+    keyed = _with_numbers(docs)
+    pieces = materialize(token_pieces(keyed, tokenizer_file("byte_bpe_50k.json"), 0, SEQUENCE_TOKENS, id_col=KEY),
+                         new_work_dir(spark, "pieces"))
+    packed = pack_in_order(pieces, SEQUENCE_TOKENS).withColumnRenamed("doc_id", "row")
+    return keyed.select("doc_id", F.col(KEY).alias("row")).join(packed, "row")
 
 
 STAGES = [

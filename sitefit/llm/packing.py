@@ -10,6 +10,8 @@ length, never the pieces themselves:
    rounding has left more room there than its size says;
 4. the remaining and the small pieces go where they fit best, the longest first.
 
+A corpus whose order matters is packed in stretches of that order, each by a plan of its own.
+
 The plan is a list of runs ("the pieces of length 700 ranked 5,000 to 9,000 go one each to
 sequences 12,000 to 16,000"), whose number depends on the lengths, not on the documents. Each
 piece finds its run by its rank among the pieces of its length.
@@ -26,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitefit.functions.ranking import total_before
 from sitefit.llm.encode import encoder
 from sitefit.sources.tables import materialize, new_work_dir
 
@@ -33,6 +36,10 @@ GROUPS = 128
 SMALL_PART = 3
 #: Ranks within one length are counted in this many parts, so that no task ranks a whole length.
 RANK_PARTS = 1024
+#: Sequences in a stretch of an ordered corpus, about.
+STRETCH = 4096
+#: A piece counts as this many tokens more in the size of a stretch, which bounds the number of its pieces.
+PIECE_COST = 100
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int,
@@ -194,6 +201,19 @@ class Plan:
             self._leave(room, sequence + full, n - full)
 
 
+def planned_runs(counts: dict[int, int], size: int) -> np.ndarray:
+    """The runs of the plan for ``counts`` pieces of each length, by length and rank."""
+    return np.array(sorted(Plan(counts, size).runs), np.int64).reshape(-1, 5)
+
+
+def run_places(runs: np.ndarray, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of pieces, from their lengths and ranks among pieces of that length."""
+    keys = (runs[:, 0] << 44) + runs[:, 1]
+    _, first, sequence, each, offset = runs[np.searchsorted(keys, (length << 44) + rank, "right") - 1].T
+    nth = rank - first
+    return sequence + nth // each, offset + nth % each * length
+
+
 def pack(pieces: DataFrame, size: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to a stored table with ``doc_id``, ``piece`` and ``length``.
 
@@ -202,7 +222,7 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     """
     counts = {int(r["length"]): int(r["n"]) for r in
               pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
-    runs = np.array(sorted(Plan(counts, size).runs), np.int64).reshape(-1, 5)
+    runs = planned_runs(counts, size)
     part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS))
     parted = pieces.withColumn("rank_part", part)
     before = Window.partitionBy("length").orderBy("rank_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -216,19 +236,45 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     columns = pieces.columns
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = (runs[:, 0] << 44) + runs[:, 1]
         for batch in batches:
             length, rank = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("length", "rank"))
-            _, first, sequence, each, offset = runs[np.searchsorted(keys, (length << 44) + rank, "right") - 1].T
-            nth = rank - first
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(sequence + nth // each), pa.array(offset + nth % each * length)],
+                [*batch.columns[:-1], *map(pa.array, run_places(runs, length, rank))],
                 names=[*columns, "sequence_id", "offset"])
 
     schema = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes)
     return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
+def pack_in_order(pieces: DataFrame, size: int, stretch: int = STRETCH) -> DataFrame:
+    """``pack`` for a corpus in the order of ``doc_id``, which must be unique to each document.
+
+    Each stretch of about ``stretch`` sequences is packed by itself, in one task, and its
+    sequences are numbered in a drawn order. Whatever mix of documents the order holds, each run
+    of sequences therefore holds it too. Numbers of sequences ascend but leave gaps.
+    """
+    span = size * stretch
+    costs = pieces.groupBy("doc_id").agg(F.sum(F.col("length") + PIECE_COST).alias("cost"))
+    before = total_before(costs, "doc_id", "cost", "before").select("doc_id", "before")
+    start = F.col("before") + F.col("start") + F.col("piece") * PIECE_COST
+
+    def place(table: pa.Table) -> pa.Table:
+        doc, piece, length = (table.column(c).to_numpy().astype(np.int64) for c in ("doc_id", "piece", "length"))
+        order = np.lexsort((piece, doc, length))
+        lengths, first, counts = np.unique(length[order], return_index=True, return_counts=True)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order)) - np.repeat(first, counts)
+        sequence, offset = run_places(planned_runs(dict(zip(lengths.tolist(), counts.tolist())), size), length, rank)
+        number = table.column("stretch")[0].as_py()
+        drawn = np.random.default_rng(number).permutation(int(sequence.max()) + 1)
+        return table.drop_columns("stretch").append_column("sequence_id", pa.array(number * span + drawn[sequence])).append_column(
+            "offset", pa.array(offset))
+
+    schema = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes)
+    return pieces.join(before, "doc_id").select(*pieces.columns, F.floor(start / span).alias("stretch")).groupBy(
+        "stretch").applyInArrow(place, f"{schema}, sequence_id long, offset long")
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 0,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize, cut and pack whole documents; one row per piece.
