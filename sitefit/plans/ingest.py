@@ -105,20 +105,23 @@ def ingest_drop_files(spark: SparkSession, root: str, table: str | None = None,
                       reports: str | None = None) -> DataFrame:
     """Insert-only merge of the drop files into the master; a new version only if rows are added.
 
-    The inserted rows are written first (they are few compared with the master); the merged
-    master is written as a new version only when that set is not empty. Reports: ``audit``,
-    the rows loaded, added and pending.
+    The master is the latest version of ``table``, or the stored master entries while there is
+    none. A new version of an existing table holds only the inserted rows and refers to the
+    version before for the others. Reports: ``audit``, the rows loaded, added and pending.
     """
-    master = read_table(spark, root, "master_entries")
     work = new_work_dir(spark, "ingest")
     table = table or f"{work}/master"
+    stored = versions.latest_version(spark, table)
+    master = versions.read_version(spark, table, stored) if stored else read_table(spark, root, "master_entries")
     inserted = materialize(I.new_rows(master, drop_records(spark, root)), f"{work}/inserted")
     merged = I.with_new_rows(master, inserted)
     I.backlog_audit(merged).write.parquet(f"{reports or work + '/reports'}/audit")
     if inserted.isEmpty():
         return merged
-    version = versions.write_version(merged, table)
-    return versions.read_version(spark, table, version)
+    version = versions.append_version(inserted, table, master.select(*config.MASTER_COLUMNS))
+    first = inserted.agg(F.min("row_id")).first()[0]
+    return versions.read_version(spark, table, version).withColumn(
+        "is_new", F.coalesce(F.col("row_id") >= first, F.lit(False)))
 
 
 def backlog_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -164,8 +167,8 @@ def ingest_folder(spark: SparkSession, folder: str, master: DataFrame, table: st
         return master
     added = materialize(I.new_rows(master, CB.records(files)), f"{work}/added")
     if not added.isEmpty():
-        merged = master.select(*config.MASTER_COLUMNS).unionByName(added.select(*config.MASTER_COLUMNS))
-        master = versions.read_version(spark, table, versions.write_version(merged, table))
+        master = versions.read_version(
+            spark, table, versions.append_version(added, table, master.select(*config.MASTER_COLUMNS)))
     rejected = files.where(F.col("reason").isNotNull())
     if not rejected.isEmpty():
         versions.write_version(rejected.select("path", "modified_at", "reason"), f"{table}-rejects")

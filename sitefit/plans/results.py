@@ -7,13 +7,14 @@ folder and return what that version reads back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitefit import config
 from sitefit.operators import reports
 from sitefit.operators import results as RS
 from sitefit.plans.sql_text import pending_sql, sql_list, strip_sql
 from sitefit.sources import versions
-from sitefit.sources.tables import new_work_dir, read_table
+from sitefit.sources.tables import new_work_dir, path_exists, read_table
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -76,10 +77,31 @@ HAVING count_if(u.status IN ('fetch_error', 'model_error')) > 0
 """
 
 
-def resume_enrichment(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Apply the latest recorded results, write a new master version, and flag rows to queue again."""
+def append_results(results: DataFrame, log: str) -> DataFrame:
+    """Add results that ``log`` lacks to it, in a folder per run and batch, and return the whole log.
+
+    A result is known by its ``result_id``, so appending a batch again, whole or in part, adds
+    nothing twice.
+    """
+    spark = results.sparkSession
+    results = results.dropDuplicates(["result_id"])
+    if path_exists(spark, log):
+        stored = spark.read.schema(results.schema).parquet(log).select(F.col("result_id").alias("stored_id"))
+        results = results.join(stored, F.col("result_id").eqNullSafe(F.col("stored_id")), "left_anti")
+    results.write.partitionBy("run_id", "batch_id").mode("append").parquet(log)
+    return spark.read.schema(results.schema).parquet(log).select(results.columns)
+
+
+def resume_enrichment(spark: SparkSession, root: str, table: str | None = None, log: str | None = None) -> DataFrame:
+    """Append the recorded results to the log, apply its latest ones, and flag rows to queue again.
+
+    ``log`` is a folder that grows by run and batch; restarts add no result twice. The master
+    with the results is written as a new version of ``table``.
+    """
     master, results = _inputs(spark, root)
-    table = table or f"{new_work_dir(spark, 'resume_enrichment')}/master"
+    work = new_work_dir(spark, "resume_enrichment")
+    results = append_results(results, log or f"{work}/results")
+    table = table or f"{work}/master"
     version = versions.write_version(RS.apply_results(master, results), table)
     # Applying the current results again is a no-op on the new version, so the resume state
     # read from it shows the written labels together with the run each came from.

@@ -31,7 +31,7 @@ def take_in(spark: SparkSession, root: str, table: str, work: str) -> tuple[Data
     added = materialize(I.new_rows(master, drop_records(spark, root)), f"{work}/added")
     if added.isEmpty():
         return master, version
-    version = versions.write_version(master.unionByName(added.select(*MERGED_COLUMNS)), table)
+    version = versions.append_version(added, table, master.select(*MERGED_COLUMNS))
     return versions.read_version(spark, table, version), version
 
 

@@ -3,6 +3,8 @@
 A versioned table is a folder holding ``v=1``, ``v=2``, ... sub-folders of Parquet. A new
 version is written with ``errorifexists`` under a number past every existing folder, finished
 or not, so an existing version is never changed and an interrupted write blocks no later one.
+A version that only adds rows to an earlier one holds just those rows, in a folder such as
+``v=5-after-4``; reading version 5 then reads both. So a table grows at the cost of what is new.
 One writer at a time: the check isn't atomic on every file system. Destructive updates (reset,
 write-back, merge) write a new version instead of overwriting what they read, which also
 avoids reading and overwriting one path in the same job.
@@ -15,7 +17,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION_DIR = re.compile(r"^v=(\d+)$")
+_VERSION_DIR = re.compile(r"^v=(\d+)(?:-after-(\d+))?$")
+#: A version that would need more folders than this is written whole.
+MOST_FOLDERS = 50
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -25,26 +29,44 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def list_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers present under ``table``, ascending (only completed writes count)."""
+def _folders(spark: SparkSession, table: str) -> dict[int, tuple[str, int | None]]:
+    """Path of each completed version under ``table``, and the version whose rows it adds to."""
     fs, hpath = _fs_and_path(spark, table)
     if not fs.exists(hpath):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(hpath):
-        m = _VERSION_DIR.match(status.getPath().getName())
+        name = status.getPath().getName()
+        m = _VERSION_DIR.match(name)
         if m and status.isDirectory():
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                found.append(int(m.group(1)))
-    return sorted(found)
+                found[int(m[1])] = (f"{table.rstrip('/')}/{name}", int(m[2]) if m[2] else None)
+    return found
+
+
+def list_versions(spark: SparkSession, table: str) -> list[int]:
+    """Version numbers present under ``table``, ascending (only completed writes count)."""
+    return sorted(_folders(spark, table))
+
+
+def version_folders(spark: SparkSession, table: str, version: int) -> list[str]:
+    """The folders that hold the rows of a version, the newest first."""
+    folders, paths = _folders(spark, table), []
+    step: int | None = version
+    while step is not None:
+        if step not in folders:
+            raise FileNotFoundError(f"no version {step} written under {table}")
+        path, step = folders[step]
+        paths.append(path)
+    return paths
 
 
 def next_number(spark: SparkSession, folder: str, prefix: str) -> int:
     """One more than the highest ``<prefix>=N`` sub-folder, finished or not; 1 for a new folder."""
     fs, hpath = _fs_and_path(spark, folder)
     names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
-    return max((int(m[1]) for n in names if (m := re.fullmatch(rf"{prefix}=(\d+)", n))), default=0) + 1
+    return max((int(m[1]) for n in names if (m := re.fullmatch(rf"{prefix}=(\d+)(-after-\d+)?", n))), default=0) + 1
 
 
 def latest_version(spark: SparkSession, table: str) -> int | None:
@@ -52,15 +74,31 @@ def latest_version(spark: SparkSession, table: str) -> int | None:
     return versions[-1] if versions else None
 
 
-def version_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/v={version}"
-
-
 def write_version(df: DataFrame, table: str) -> int:
     """Write ``df`` as the next version of ``table`` and return its number."""
     spark = df.sparkSession
     nxt = next_number(spark, table, "v")
-    df.write.mode("errorifexists").parquet(version_path(table, nxt))
+    df.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/v={nxt}")
+    return nxt
+
+
+def append_version(rows: DataFrame, table: str, start: DataFrame) -> int:
+    """Add ``rows`` to the latest version of ``table`` and return the new version's number.
+
+    Only ``rows`` are written, with the columns of the latest version. While there is no version,
+    ``start`` is what they are added to, and both are written. The same happens once a version
+    would lie in more than ``MOST_FOLDERS`` folders, so that reading stays fast.
+    """
+    spark = rows.sparkSession
+    base = latest_version(spark, table)
+    if base is None:
+        return write_version(start.unionByName(rows.select(start.columns)), table)
+    before = read_version(spark, table, base)
+    rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in before.schema])
+    if len(version_folders(spark, table, base)) >= MOST_FOLDERS:
+        return write_version(before.unionByName(rows), table)
+    nxt = next_number(spark, table, "v")
+    rows.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/v={nxt}-after-{base}")
     return nxt
 
 
@@ -70,7 +108,7 @@ def read_version(spark: SparkSession, table: str, version: int | None = None) ->
         version = latest_version(spark, table)
         if version is None:
             raise FileNotFoundError(f"no version written under {table}")
-    return spark.read.parquet(version_path(table, version))
+    return spark.read.parquet(*version_folders(spark, table, version))
 
 
 def read_with_version(spark: SparkSession, table: str, version: int) -> DataFrame:

@@ -3,7 +3,8 @@
 Each micro-batch takes the first arrival of every path it has not processed before, parses
 those files under their own headers, reports rejected files, and merges their records into
 the latest master version with the insert-only merge (records ordered by first arrival,
-then position). A batch that adds rows writes one new master version.
+then position). A batch that adds rows writes one new master version, which holds only those
+rows and refers to the version before for the others.
 
 Restarts are safe: the stream's checkpoint records which source files were consumed, the
 processed paths are kept per batch, and the merge itself is idempotent (re-running a batch
@@ -71,8 +72,7 @@ class DropIngest:
         inserted = materialize(I.new_rows(current, recs, order_col="arrival"),
                                f"{scratch}/inserted")
         if not inserted.isEmpty():
-            versions.write_version(I.with_new_rows(current, inserted).drop("is_new"),
-                                   self.master_table)
+            versions.append_version(inserted, self.master_table, current)
         tok.select("path", "file_id", "arrived_at", F.lit(batch_id).alias("stream_batch")) \
             .write.mode("overwrite").parquet(f"{self.processed_dir}/batch={batch_id}")
 
