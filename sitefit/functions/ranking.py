@@ -1,17 +1,9 @@
-"""Global 1-based ranks without a single-partition window.
+"""Global ranks and running totals without a single-partition window.
 
-``row_number().over(Window.orderBy(k))`` with no partitioning moves every row into one
-task. For a unique long key the rank can be computed exactly in two bounded steps instead:
-
-1. cut the key range into at most ``max_buckets`` equal-width buckets and count rows per
-   bucket (a partial aggregation, so the shuffle carries one row per bucket per task);
-2. a running sum over the bucket counts gives each bucket's offset; the bucket table has a
-   proven size bound, so it is broadcast; each row's rank is its bucket offset plus its
-   row number inside the bucket (a window partitioned by bucket, at most ``width`` rows).
-
-The key range is read with one small aggregate (min, max) collected to the driver.
-``rank_sorted`` does the same for any total order (strings included) with range
-partitioning in place of equal-width buckets.
+``row_number().over(Window.orderBy(k))`` with no partitioning moves every row into one task.
+Here rows are cut into range partitions, which follow how the keys are spread, so one outlying
+key fills no task with all the others. Ranks and sums inside a partition are then shifted by
+the totals of the partitions before it.
 """
 
 from __future__ import annotations
@@ -21,31 +13,6 @@ from pyspark.sql import functions as F
 
 from sitefit.sources.tables import materialize, new_work_dir
 
-DEFAULT_MAX_BUCKETS = 4096
-
-
-def rank_by_unique_key(df: DataFrame, key: str, out: str,
-                       max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
-    """Add ``out`` = 1-based rank of ``key`` (a unique, non-null integral column) within ``df``."""
-    bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).collect()[0]
-    if bounds["lo"] is None:
-        return df.withColumn(out, F.lit(None).cast("long"))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, -(-(hi - lo + 1) // max_buckets))
-    bucket_col = "__rank_bucket"
-    keyed = df.withColumn(bucket_col, F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("long"))
-    counts = keyed.groupBy(bucket_col).agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        bucket_col, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset")
-    )
-    in_bucket = Window.partitionBy(bucket_col).orderBy(key)
-    return (
-        keyed.join(F.broadcast(offsets), bucket_col)
-        .withColumn(out, (F.col("__offset") + F.row_number().over(in_bucket)).cast("long"))
-        .drop(bucket_col, "__offset")
-    )
-
 
 def rank_sorted(df: DataFrame, order: list[Column], out: str, path: str | None = None,
                 partitions: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sitefit import config
 from sitefit.functions import text as T
-from sitefit.functions.ranking import rank_by_unique_key, rank_sorted
+from sitefit.functions.ranking import rank_sorted
 
 LISTING_COLUMNS = ["row_id", "name", "organization", "label", "topics", "url", "report"]
 
@@ -153,7 +153,7 @@ def distinct_names(master: DataFrame, labels=None, topics=None, orgs=None) -> Da
         filtered(master, labels, topics, orgs).where(F.col("name").isNotNull())
         .groupBy("name").agg(F.min("row_id").alias("first_row"))
     )
-    ranked = rank_by_unique_key(names, "first_row", "position")
+    ranked = rank_sorted(names, [F.col("first_row")], "position")
     return ranked.select("name", F.col("position").cast("int"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sitefit import config
 from sitefit.functions import text as T
-from sitefit.functions.ranking import rank_by_unique_key, total_before
+from sitefit.functions.ranking import rank_sorted, total_before
 from sitefit.sources import csv_bodies as CB
 
 ROSTER = list(config.ROSTER_COLUMNS)
@@ -106,7 +106,7 @@ def new_rows(master: DataFrame, incoming: DataFrame, order_col: str = "path") ->
     known = master.select(F.col("url").alias("__murl")).distinct()
     new = first.join(known, first["url"].eqNullSafe(known["__murl"]), "left_anti")
     base = master.agg(F.max("row_id").alias("m")).collect()[0]["m"] or 0
-    numbered = rank_by_unique_key(new, "__ord", "__n")
+    numbered = rank_sorted(new, [F.col("__ord")], "__n")
     inserted = numbered.select(
         (F.lit(base) + F.col("__n")).cast("long").alias("row_id"), *ROSTER, "source_file",
         F.lit(True).alias("is_new"),

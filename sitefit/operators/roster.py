@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sitefit import config
 from sitefit.functions import text as T
-from sitefit.functions.ranking import rank_by_unique_key
+from sitefit.functions.ranking import rank_sorted
 
 MASTER = list(config.MASTER_COLUMNS)
 
@@ -32,13 +32,13 @@ def _survivor(df: DataFrame, key, pick, columns: list[str]) -> DataFrame:
 def select_pending(master: DataFrame) -> DataFrame:
     """Rows still to be analysed, with their 1-based work rank in row_id order."""
     pending = master.where(T.is_pending("label")).select("row_id", "label", "url")
-    return rank_by_unique_key(pending, "row_id", "work_rank")
+    return rank_sorted(pending, [F.col("row_id")], "work_rank")
 
 
 def crawlable_pending(master: DataFrame) -> DataFrame:
     """Pending rows whose URL the crawler will try, ranked in row_id order."""
     rows = master.where(T.is_pending("label") & T.is_crawlable("url")).select("row_id", "url")
-    return rank_by_unique_key(rows, "row_id", "work_rank")
+    return rank_sorted(rows, [F.col("row_id")], "work_rank")
 
 
 def next_work_batch(master: DataFrame, n: int = 100, after: int | None = None) -> DataFrame:

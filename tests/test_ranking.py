@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from sitefit.functions.ranking import rank_by_unique_key, rank_sorted
+from sitefit.functions.ranking import rank_sorted
 
 
 def test_rank_sorted_matches_code_point_order(spark):
@@ -23,9 +23,9 @@ def test_rank_sorted_with_more_partitions_than_rows_and_nulls(spark):
     assert sorted((r["pos"], r["w"]) for r in rows) == [(1, "a"), (2, "b"), (3, None)]
 
 
-def test_rank_by_unique_key_matches_sort(spark):
+def test_rank_sorted_by_numbers_with_one_far_off(spark):
     rng = random.Random(3)
-    keys = rng.sample(range(-10_000, 10_000), 500)
+    keys = [*rng.sample(range(-10_000, 10_000), 500), 2**62]
     df = spark.createDataFrame([(k,) for k in keys], "k long")
-    got = {r["k"]: r["r"] for r in rank_by_unique_key(df, "k", "r", max_buckets=16).collect()}
+    got = {r["k"]: r["r"] for r in rank_sorted(df, [F.col("k")], "r", partitions=16).collect()}
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
