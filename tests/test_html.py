@@ -1,9 +1,11 @@
 """The HTML helper and the native whitespace normalization on hand-written pages."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sitefit.functions.html import parse_page
+from sitefit.functions.parsing import stretches
 from sitefit.functions.text import normalize_whitespace
 from sitefit.operators.crawl import with_page_parts
 
@@ -62,3 +64,11 @@ def test_clean_text_through_spark(spark):
     assert rows[0]["text"].splitlines()[0] == "T&itle"
     assert rows[0]["n"] == 3
     assert rows[1]["text"] is None
+
+
+def test_many_pages_are_handed_over_in_stretches():
+    # Made-up texts: up to 2 MB are parsed together, and a longer one alone.
+    texts = pa.array(["x" * 400_000] * 11 + [None, "", "y" * 5_000_000, "z"])
+    found = list(stretches(texts))
+    assert found == [(0, 5), (5, 10), (10, 13), (13, 14), (14, 15)]
+    assert list(stretches(pa.array([], pa.string()))) == []
