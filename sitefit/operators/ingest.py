@@ -7,15 +7,18 @@ counts) plus its position, so no step needs a window over all records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitefit import config
 from sitefit.functions import text as T
 from sitefit.functions.ranking import rank_sorted, total_before
 from sitefit.sources import csv_bodies as CB
+from sitefit.sources.tables import materialize, new_work_dir
 
 ROSTER = list(config.ROSTER_COLUMNS)
+#: So many rows are numbered faster in one task than over several jobs.
+FEW_ROWS = 10_000
 
 
 def with_global_order(recs: DataFrame, order_col: str = "path", out: str = "ord") -> DataFrame:
@@ -89,29 +92,41 @@ def scrub_audit(legacy_files: DataFrame, cleaned: DataFrame) -> DataFrame:
         "removed", F.col("before") - F.col("after"))
 
 
+def unknown_records(master: DataFrame, incoming: DataFrame, order_col: str = "path") -> DataFrame:
+    """The incoming records (``path``, ``pos``, the seven columns) whose raw url no master row has.
+
+    Of records with one url, the first in (``order_col``, pos) order stays; null matches null. The
+    result is stored; ``file`` and ``pos`` are its order.
+    """
+    packed = F.struct(F.col(order_col).alias("file"), "pos", "path", *ROSTER)
+    first = incoming.where(F.col(order_col).isNotNull()).groupBy(F.col("url").alias("__url")).agg(F.min(packed).alias("r"))
+    known = master.select(F.col("url").alias("__murl")).distinct()
+    return materialize(first.join(known, F.expr("__url <=> __murl"), "left_anti").select("r.*"),
+                       new_work_dir(master.sparkSession, "unknown-records"))
+
+
+def numbered_rows(unknown: DataFrame, n_rows: int, last_id: int | None) -> DataFrame:
+    """The ``n_rows`` stored ``unknown_records`` as rows with ids above ``last_id``, ascending in their order.
+
+    Up to ``FEW_ROWS`` of them are numbered in one task, more of them over range partitions.
+    """
+    order = [F.col("file"), F.col("pos"), F.col("path")]
+    if n_rows <= FEW_ROWS:
+        numbered = unknown.coalesce(1).withColumn("__n", F.row_number().over(Window.orderBy(*order)))
+    else:
+        numbered = rank_sorted(unknown, order, "__n")
+    return numbered.select((F.lit(last_id or 0) + F.col("__n")).cast("long").alias("row_id"), *ROSTER,
+                           F.col("path").alias("source_file"), F.lit(True).alias("is_new"))
+
+
 def new_rows(master: DataFrame, incoming: DataFrame, order_col: str = "path") -> DataFrame:
     """The rows an insert-only merge on the raw URL (null matches null) adds to ``master``.
 
-    Incoming records (``path``, ``pos``, the seven columns) are deduplicated on the raw url
-    keeping the first in (``order_col``, pos) order; one whose url some master row already
-    has is dropped. Inserted rows get row_ids above the master's, ascending in insertion
+    They are the ``unknown_records``, with row_ids above the master's, ascending in insertion
     order, and ``is_new`` true.
     """
-    ranked = with_global_order(incoming, order_col, "__ord")
-    packed = F.struct("__ord", "path", *ROSTER)
-    first = ranked.groupBy(F.col("url").alias("__url")).agg(F.min(packed).alias("r")).select(
-        F.col("r.__ord").alias("__ord"), F.col("r.path").alias("source_file"),
-        *[F.col(f"r.{c}").alias(c) for c in ROSTER],
-    )
-    known = master.select(F.col("url").alias("__murl")).distinct()
-    new = first.join(known, first["url"].eqNullSafe(known["__murl"]), "left_anti")
-    base = master.agg(F.max("row_id").alias("m")).collect()[0]["m"] or 0
-    numbered = rank_sorted(new, [F.col("__ord")], "__n")
-    inserted = numbered.select(
-        (F.lit(base) + F.col("__n")).cast("long").alias("row_id"), *ROSTER, "source_file",
-        F.lit(True).alias("is_new"),
-    )
-    return inserted
+    unknown = unknown_records(master, incoming, order_col)
+    return numbered_rows(unknown, unknown.count(), master.agg(F.max("row_id")).first()[0])
 
 
 def with_new_rows(master: DataFrame, inserted: DataFrame) -> DataFrame:

@@ -157,20 +157,25 @@ def ingest_folder(spark: SparkSession, folder: str, master: DataFrame, table: st
 
     Returns the master after this run.
     """
-    work = new_work_dir(spark, "drop-folder")
-    if versions.latest_version(spark, table):
-        master = versions.read_version(spark, table)
-    changed = csv_folder.changed_files(spark, folder, f"{table}-files", pattern).select(
-        "*", F.lit("drop").alias("kind"), F.lit(None).cast("long").alias("file_id"), F.col("modified_at").alias("arrived_at"))
-    files = materialize(CB.tokenize(changed).drop("body"), f"{work}/tokenized")
-    if files.isEmpty():
+    merged = csv_folder.merged_files(spark, f"{table}-files")
+    changed = csv_folder.changed_files(spark, folder, merged, pattern)
+    master = master.select(*config.MASTER_COLUMNS)
+    version = versions.latest_version(spark, table)
+    if version:
+        master = versions.read_version(spark, table, version, master.schema)
+    if changed is None:
         return master
-    added = materialize(I.new_rows(master, CB.records(files)), f"{work}/added")
-    if not added.isEmpty():
-        master = versions.read_version(
-            spark, table, versions.append_version(added, table, master.select(*config.MASTER_COLUMNS)))
-    rejected = files.where(F.col("reason").isNotNull())
-    if not rejected.isEmpty():
-        versions.write_version(rejected.select("path", "modified_at", "reason"), f"{table}-rejects")
-    versions.write_version(files.select(csv_folder.FILE_KEYS), f"{table}-files")
+    changed = changed.selectExpr("*", "'drop' AS kind", "CAST(NULL AS long) AS file_id", "modified_at AS arrived_at")
+    files = materialize(CB.tokenize(changed).drop("body"), f"{new_work_dir(spark, 'drop-folder')}/tokenized")
+    unknown = I.unknown_records(master, CB.records(files))
+    # One query for the three figures: a run of few files costs little more than its jobs' start.
+    n_new, n_rejected, last_id = unknown.agg(F.count("*")).crossJoin(files.agg(F.count("reason"))).crossJoin(
+        master.agg(F.max("row_id"))).first()
+    if n_new:
+        added = I.numbered_rows(unknown, n_new, last_id)
+        version = versions.append_version(added, table, master, master if version else None)
+        master = versions.read_version(spark, table, version, master.schema)
+    if n_rejected:
+        versions.write_version(files.where("reason IS NOT NULL").select("path", "modified_at", "reason"), f"{table}-rejects")
+    versions.append_version(files.select(csv_folder.FILE_KEYS), f"{table}-files", latest=merged)
     return master

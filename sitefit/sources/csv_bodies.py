@@ -12,15 +12,16 @@ import csv
 import io
 import sys
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitefit import config
 from sitefit.functions import text as TX
+from sitefit.functions.parsing import with_parsed
 
-RECORDS_TYPE = T.ArrayType(T.ArrayType(T.StringType()))
+RECORDS = {"__rows": (T.ArrayType(T.ArrayType(T.StringType())), pa.list_(pa.list_(pa.string())))}
 BOM_PATTERN = r"^\x{feff}"
 
 
@@ -35,11 +36,6 @@ def split_records(body: str | None) -> list[list[str]] | None:
         return None
 
 
-@F.pandas_udf(RECORDS_TYPE)
-def csv_records(body: pd.Series) -> pd.Series:
-    return pd.Series([split_records(b) for b in body])
-
-
 def latest_deliveries(csv_files: DataFrame, kind: str | None = None) -> DataFrame:
     """One row per path: its latest delivery (largest arrived_at, then file_id)."""
     files = csv_files if kind is None else csv_files.where(F.col("kind") == kind)
@@ -57,32 +53,30 @@ def first_arrivals(csv_files: DataFrame) -> DataFrame:
     return best.select("path", "d.kind", "d.file_id", "d.batch", "d.arrived_at", "d.body")
 
 
-def _alias_map(aliases: dict[str, str]) -> Column:
-    keys = list(aliases)
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(aliases[k]) for k in keys]))
+def _text(value: str) -> str:
+    """``value`` as a SQL string."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def tokenize(deliveries: DataFrame, aliases: dict[str, str] = config.HEADER_ALIASES) -> DataFrame:
     """Add ``header`` (raw), ``keys`` (stripped, lower-cased), ``targets`` (master column or
-    null), ``records`` (data records) and ``reason`` (why the file is rejected, or null)."""
+    null), ``records`` (data records) and ``reason`` (why the file is rejected, or null).
+
+    Like ``records``, this is written as SQL text: an intake builds these steps for every run,
+    and building them column by column took longer than running them.
+    """
     no_bom = F.regexp_replace(F.col("body"), BOM_PATTERN, "")
-    parsed = deliveries.withColumn("__rows", csv_records(no_bom)).withColumn("__nobom", no_bom)
-    header = F.coalesce(F.try_element_at("__rows", F.lit(1)), F.array().cast("array<string>"))
-    keys = F.transform(header, lambda h: F.lower(TX.strip(h)))
-    amap = _alias_map(aliases)
-    targets = F.transform(keys, lambda k: F.try_element_at(amap, k))
-    records = F.when(F.size("__rows") > 1, F.slice("__rows", 2, F.size("__rows") - 1)).otherwise(
-        F.array().cast("array<array<string>>"))
-    out = parsed.withColumns({"header": header, "records": records})
-    out = out.withColumns({"keys": keys, "targets": targets})
-    too_many = F.exists("records", lambda r: F.size(r) > F.size("header"))
-    reason = (
-        F.when(TX.strip("__nobom") == "", "empty")
-        .when(F.col("__rows").isNull(), "unparsable")
-        .when(too_many, "too_many_fields")
-    )
-    return out.withColumn("reason", reason).drop("__rows", "__nobom")
+    known = ", ".join(_text(x) for pair in aliases.items() for x in pair)
+    read = with_parsed(deliveries.withColumn("__nobom", no_bom), "__nobom", ["__nobom"], lambda body: (split_records(body),), RECORDS)
+    return read.selectExpr(
+        "*", "coalesce(try_element_at(__rows, 1), CAST(array() AS array<string>)) AS header",
+        "if(size(__rows) > 1, slice(__rows, 2, size(__rows) - 1), CAST(array() AS array<array<string>>)) AS records",
+    ).selectExpr(
+        "*", f"transform(header, h -> lower(regexp_replace(h, r'{TX.STRIP_PATTERN}', ''))) AS keys",
+        f"""CASE WHEN regexp_replace(__nobom, r'{TX.STRIP_PATTERN}', '') = '' THEN 'empty'
+                 WHEN __rows IS NULL THEN 'unparsable'
+                 WHEN exists(records, r -> size(r) > size(header)) THEN 'too_many_fields' END AS reason""",
+    ).selectExpr("* EXCEPT (__rows, __nobom, reason)", f"transform(keys, k -> try_element_at(map({known}), k)) AS targets", "reason")
 
 
 def header_fields(tokenized: DataFrame) -> DataFrame:
@@ -98,15 +92,6 @@ def header_fields(tokenized: DataFrame) -> DataFrame:
     )
 
 
-def _null_tokens(cells: Column, tokens=config.CSV_NULL_TOKENS) -> Column:
-    toks = F.array(*[F.lit(t) for t in tokens])
-    return F.transform(cells, lambda v: F.when(F.array_contains(toks, v), F.lit(None)).otherwise(v))
-
-
-def _mapped_to(column: str):
-    return lambda x: (x["t"] == F.lit(column)) & x["v"].isNotNull()
-
-
 def records(tokenized: DataFrame, columns=config.ROSTER_COLUMNS,
             tokens=config.CSV_NULL_TOKENS) -> DataFrame:
     """One row per data record of each readable file, mapped to the master columns.
@@ -115,23 +100,19 @@ def records(tokenized: DataFrame, columns=config.ROSTER_COLUMNS,
     headers go to ``extra`` by stripped lower-cased name (first occurrence of a name wins).
     Short records are padded with nulls.
     """
-    ok = tokenized.where(F.col("reason").isNull())
-    rec = ok.select("path", "kind", "file_id", "arrived_at", "keys", "targets",
-                    F.posexplode("records").alias("__i", "__cells"))
-    rec = rec.withColumn("cells", _null_tokens(F.col("__cells"), tokens))
-    # arrays_zip pads the shorter arrays with nulls, which pads short records.
-    zipped = F.arrays_zip(F.col("keys").alias("k"), F.col("targets").alias("t"),
-                          F.col("cells").alias("v"))
-    rec = rec.withColumn("__z", zipped)
-    cols = {c: F.try_element_at(F.filter("__z", _mapped_to(c)), F.lit(1))["v"] for c in columns}
-    extra_entries = F.filter(
-        "__z",
-        lambda x, i: x["t"].isNull() & x["k"].isNotNull()
-        & (F.array_position(F.col("keys"), x["k"]) == i + 1),
-    )
-    cols["extra"] = F.map_from_entries(F.transform(
-        extra_entries, lambda x: F.struct(x["k"].alias("key"), x["v"].alias("value"))))
-    return rec.withColumns(cols).select(
-        "path", "kind", "file_id", "arrived_at", (F.col("__i") + 1).cast("long").alias("pos"),
-        *columns, "extra", "keys", "cells",
+    nulls = ", ".join(_text(t) for t in tokens)
+    return tokenized.where("reason IS NULL").selectExpr(
+        "path", "kind", "file_id", "arrived_at", "keys", "targets", "posexplode(records) AS (__i, __cells)",
+    ).selectExpr(
+        "*", f"transform(__cells, v -> if(array_contains(array({nulls}), v), NULL, v)) AS cells",
+    ).selectExpr(
+        # arrays_zip pads the shorter arrays with nulls, which pads short records.
+        "*", "arrays_zip(keys, targets, cells) AS __z",
+    ).selectExpr(
+        "path", "kind", "file_id", "arrived_at", "CAST(__i + 1 AS long) AS pos",
+        *[f"try_element_at(filter(__z, x -> x.targets = {_text(c)} AND x.cells IS NOT NULL), 1).cells AS {c}" for c in columns],
+        """map_from_entries(transform(
+            filter(__z, (x, i) -> x.targets IS NULL AND x.keys IS NOT NULL AND array_position(keys, x.keys) = i + 1),
+            x -> struct(x.keys AS key, x.cells AS value))) AS extra""",
+        "keys", "cells",
     )

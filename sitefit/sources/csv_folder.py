@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitefit.sources import versions
 
 FILE_KEYS = ["path", "modified_at", "length"]
+SEEN_TYPE = T.StructType([T.StructField("path", T.StringType()), T.StructField("modified_at", T.TimestampType()),
+                          T.StructField("length", T.LongType())])
 
 
 def _files(spark: SparkSession, folder: str, places: list[str] | str, pattern: str) -> DataFrame:
@@ -19,17 +22,23 @@ def _files(spark: SparkSession, folder: str, places: list[str] | str, pattern: s
                         F.col("modificationTime").alias("modified_at"), "length", "content")
 
 
-def changed_files(spark: SparkSession, folder: str, seen: str, pattern: str = "*.csv") -> DataFrame:
-    """Files under ``folder`` that the table ``seen`` lacks in their present state, with their text.
+def merged_files(spark: SparkSession, seen: str) -> DataFrame | None:
+    """The files that the table ``seen`` remembers, if it has a version."""
+    version = versions.latest_version(spark, seen)
+    return versions.read_version(spark, seen, version, SEEN_TYPE) if version else None
+
+
+def changed_files(spark: SparkSession, folder: str, merged: DataFrame | None, pattern: str = "*.csv") -> DataFrame | None:
+    """Files under ``folder`` that ``merged`` lacks in their present state, with their text.
 
     Returns ``path`` below the folder, ``modified_at``, ``length`` and ``body``, which is null if
-    the file isn't UTF-8. Only the listing of other files is read.
+    the file isn't UTF-8; None if there is no such file. Only the listing of other files is read.
     """
     listed = _files(spark, folder, folder, pattern).drop("content")
-    if versions.list_versions(spark, seen):
-        listed = listed.join(spark.read.parquet(seen).select(FILE_KEYS), FILE_KEYS, "left_anti")
+    if merged:
+        listed = listed.join(merged, FILE_KEYS, "left_anti")
     places = [r[0] for r in listed.select("place").collect()]
-    files = _files(spark, folder, places or folder, pattern)
     if not places:
-        files = files.where(F.lit(False))
-    return files.select(*FILE_KEYS, F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
+        return None
+    return _files(spark, folder, places, pattern).select(
+        *FILE_KEYS, F.try_validate_utf8(F.col("content").cast("string")).alias("body"))

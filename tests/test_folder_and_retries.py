@@ -67,3 +67,17 @@ def test_only_failed_rows_come_back_once_their_delay_is_over(spark, tmp_path):
     assert {r.row_id: (r.failures, r.retry_at - at) for r in retries.schedule(spark).collect()} == {
         0: (1, timedelta(hours=1)), 1: (4, timedelta(hours=6)), 3: (1, timedelta(hours=1))}
     assert rows_of(retries.due(spark, at + timedelta(hours=2)).select("row_id")) == [(0,), (3,)]
+
+
+def test_a_run_over_few_new_files_starts_few_jobs(spark, tmp_path):
+    # Made-up drop files; what a run costs is mostly the start of its jobs.
+    (tmp_path / "drops").mkdir()
+    master = spark.createDataFrame([(1, "Ana", None, None, "http://ana", None, None, None, None)], MASTER)
+    jobs = []
+    for k in range(3):
+        (tmp_path / "drops" / f"{k}.csv").write_text(f"nome,website\nBia,http://b{k}\n")
+        spark.sparkContext.setJobGroup(f"run {k} of {tmp_path}", "")
+        assert ingest.ingest_folder(spark, str(tmp_path / "drops"), master, str(tmp_path / "master")).count() == k + 2
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"run {k} of {tmp_path}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert max(jobs) <= 25, jobs
