@@ -15,12 +15,14 @@ linked documents form classes.
 
 Texts on one template can resemble each other more than any hub. Members of a bucket that are
 still in different classes are therefore joined on their rarest shingles: sets that are similar
-enough must share one of those. Shingles of a whole template are no rare ones. Texts with the
-same set of such common shingles are compared with the one that has the fewest others; a text
-similar to any of them through common shingles alone is similar to that one. In each bucket the
-texts also meet its member with the fewest others and one drawn alike for all buckets. So the
-comparisons grow with the number of texts and not with the square of a template's use. The price:
-two similar texts that share only common shingles stay apart if no hub resembles both.
+enough must share one of those. Shingles of a whole template are no rare ones, and joining all
+texts that use it would take the square of their number. But if two texts A and B share nothing
+but common shingles, B is also similar to the smallest text a with the same common shingles as A:
+a holds all that A and B share, and no more besides. In the same way A is similar to b, the
+smallest text with the common shingles of B, and b to a. So it is enough that every text meets
+these smallest texts, one for each set of common shingles, and of them only those whose sizes
+leave the required similarity possible. Copies of a template with different short insertions
+have one such set.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ BANDS = 20
 BAND_REGISTERS = 5
 #: A prime, so that every step size visits all registers; the last one is in no band.
 REGISTERS = 101
-#: Shingles in more texts than this are common. Texts that share only such ones meet a few hubs, not each other.
+#: Shingles in more texts than this are common. Texts that share only such ones meet one text for each set of them.
 COMMON = 50
 
 U = np.uint64
@@ -179,13 +181,14 @@ def mixed_buckets(members: DataFrame, classes: DataFrame, folder: str) -> DataFr
     return materialize(labelled.join(mixed.where("low < high").select("hash"), "hash", "left_semi"), f"{folder}/mixed")
 
 
-def pairs_across_classes(sets: DataFrame, buckets: DataFrame, min_similarity: float, folder: str) -> DataFrame:
-    """(node, hub) pairs of texts of different classes that may be similar.
+def pairs_across_classes(sets: DataFrame, min_similarity: float, folder: str) -> DataFrame:
+    """(node, hub) pairs that link all similar texts of different classes.
 
     Sets of the required similarity share one of their rarest shingles, as many as a set can lack
     in the other and one more. Shingles of a single class come first in that order, as no pair
-    shares them. All pairs with such a shingle in at most ``COMMON`` texts are returned. Texts
-    that have only common ones to share meet up to three hubs: see the module's description.
+    shares them. All pairs with such a shingle in at most ``COMMON`` texts are returned. What is
+    left are pairs that share only common shingles: there, every text meets one text for each
+    different set of common shingles. See the module's description for why no link is lost.
     """
     rows = materialize(shingle_rows(sets), f"{folder}/shingles")
     shared = materialize(
@@ -195,29 +198,28 @@ def pairs_across_classes(sets: DataFrame, buckets: DataFrame, min_similarity: fl
         F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
     rarest = F.col("size") - F.ceil(F.col("size") * min_similarity - 1e-6) + 1 - (F.col("size") - F.size("found"))
     texts = texts.withColumn("rarest", rarest.cast("int")).where("rarest > 0").select(
-        "node", "component", F.expr("slice(found, 1, rarest)").alias("first"),
-        F.expr(f"transform(filter(found, x -> x.n > {COMMON}), x -> x.shingle)").alias("common"),
-        (F.col("size") - F.expr(f"size(filter(found, x -> x.n > {COMMON}))")).alias("others"))
-    texts = texts.withColumn("common", F.sha2(F.concat_ws(",", F.col("common").cast("array<string>")), 256))
-    keys = materialize(texts.select("node", "component", "common", "others", F.explode("first").alias("x")).select(
-        "node", "component", "common", "others", "x.n", "x.shingle"), f"{folder}/rarest")
+        "node", "component", "size", F.expr("slice(found, 1, rarest)").alias("first"),
+        F.expr(f"transform(filter(found, x -> x.n > {COMMON}), x -> x.shingle)").alias("common"))
+    texts = texts.withColumns({"n_common": F.size("common"),
+                               "common": F.sha2(F.concat_ws(",", F.col("common").cast("array<string>")), 256)})
+    keys = materialize(texts.withColumn("x", F.explode("first")).select(
+        "node", "component", "size", "n_common", "common", "x.n", "x.shingle"), f"{folder}/rarest")
 
     rare = keys.where(F.col("n") <= COMMON).select("shingle", "node", "component")
     pairs = rare.join(rare.select("shingle", F.col("node").alias("hub"), F.col("component").alias("other")), "shingle").where(
         "node < hub AND component <> other").select("node", "hub")
 
-    alike = materialize(keys.where(F.col("n") > COMMON).select("node", "component", "common", "others").distinct(),
-                        f"{folder}/common")
-    least = F.min(F.struct("others", "node", "component")).alias("least")
-    drawn = F.min(F.struct(F.xxhash64("node"), "node", "component")).alias("drawn")
-    by_set = alike.join(alike.groupBy("common").agg(least), "common").select("node", "component", F.col("least").alias("hub"))
-    open_buckets = buckets.select("hash", "node").join(alike, "node")
-    by_bucket = open_buckets.join(open_buckets.groupBy("hash").agg(least, drawn), "hash").select(
-        "node", "component", F.explode(F.array(
-            *(F.struct(F.col(c)["node"].alias("node"), F.col(c)["component"].alias("component")) for c in ("least", "drawn")))).alias("hub"))
-    met = by_set.select("node", "component", F.struct("hub.node", "hub.component").alias("hub")).union(by_bucket).where(
-        "component <> hub.component").select(
-        F.least("node", "hub.node").alias("node"), F.greatest("node", "hub.node").alias("hub"))
+    alike = materialize(keys.where(F.col("n") > COMMON).drop("n"), f"{folder}/common")
+    smallest = materialize(alike.groupBy("common").agg(F.min(F.struct("size", "node")).alias("s")).select(F.col("s.node").alias("node")),
+                           f"{folder}/smallest")
+    hubs = alike.join(smallest, "node", "left_semi").select(
+        "shingle", F.col("node").alias("hub"), F.col("component").alias("other"), F.col("size").alias("hub_size"),
+        F.col("n_common").alias("hub_common"))
+    # Sets that share nothing but common shingles have at most the smaller number of these in common.
+    most = F.least("n_common", "hub_common")
+    met = alike.join(hubs, "shingle").where(
+        (F.col("component") != F.col("other")) & (most >= min_similarity * (F.col("size") + F.col("hub_size") - most) - 1e-6)).select(
+        F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub"))
     return pairs.union(met).distinct()
 
 
@@ -266,7 +268,7 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = SIMILARITY,
     classes = connected_components(near_hubs, "node", "hub")
     buckets = mixed_buckets(members, classes, folder)
     unsettled = sets.join(buckets.select("node", "component").distinct(), "node")
-    across = links(materialize(pairs_across_classes(unsettled, buckets, min_similarity, folder), f"{folder}/pairs-across"), "across")
+    across = links(materialize(pairs_across_classes(unsettled, min_similarity, folder), f"{folder}/pairs-across"), "across")
     if across.take(1):
         classes = connected_components(near_hubs.union(across), "node", "hub")
     by_text = first.join(classes, "node", "left").select(

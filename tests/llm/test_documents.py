@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from sitefit.llm import packing, source_mix
 from sitefit.llm.digest_index import DigestIndex, deduplicate
 from sitefit.llm.encode import TextEncoder
-from sitefit.llm.near_duplicates import near_duplicate_classes
+from sitefit.llm.near_duplicates import near_duplicate_classes, pairs_across_classes
 from sitefit.llm.quality_votes import judge_quality
 from sitefit.llm.quoted_threads import build_conversations
 from sitefit.llm.repeated_passages import level_sizes, remove_repeated
@@ -171,6 +171,29 @@ def test_near_duplicates_find_the_closest_texts_of_one_template(spark):
     assert {i: r["class_id"] for i, r in got.items()} == {i: partner.get(i, i) for i in range(242)}
 
 
+def test_texts_that_share_only_common_shingles_are_linked(spark):
+    # Made-up sets of shingles: 0 to 139 are in more than 50 texts each, and those from 1000 on in one.
+    rng, sets = random.Random(7), {}
+    families = [rng.sample(range(140), 100) for _ in range(12)]
+    for i in range(300):
+        shared = rng.sample(families[i % 12], rng.randint(90, 100))
+        sets[i] = {*shared, *range(1000 + 100 * i, 1000 + 100 * i + rng.randint(0, 15))}
+    assert min(Counter(x for s in sets.values() for x in s if x < 1000).values()) > 50
+
+    def classes(pairs):
+        label = {i: i for i in sets}
+        for a, b in pairs:
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                label = {i: label[a] if x == label[b] else x for i, x in label.items()}
+        return Counter(frozenset(i for i in label if label[i] == x) for x in label.values())
+
+    rows = [(i, i, np.array(sorted(s), np.uint32).tobytes()) for i, s in sets.items()]
+    table = spark.createDataFrame(rows, "node long, component long, shingles binary")
+    found = pairs_across_classes(table, 0.8, new_work_dir(spark, "across")).collect()
+    want = classes((a, b) for a in sets for b in range(a))
+    assert classes(found) == want and len(want) > 12
+
+
 def test_near_duplicates_ignore_how_often_a_text_repeats_a_line(spark):
     # Made-up texts: each second one is the first with one ten-word line added 100 times.
     rows = []
