@@ -32,7 +32,7 @@ PART_TOKENS = 1 << 19
 SPACE_MARK = "▁"
 #: How byte-level tokenizers split texts before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SCHEMA = "doc_id long, n_a int, n_b int, n_groups int, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary"
+SCHEMA = "doc_id long, n_a int, n_b int, n_groups int, a_ids binary, b_ids binary, a_last binary, b_last binary"
 
 
 class Vocabulary:
@@ -129,6 +129,28 @@ def packed(values: np.ndarray, bounds: np.ndarray, largest: int) -> pa.Array:
         None, pa.py_buffer((bounds * kind.itemsize).astype(np.int32)), pa.py_buffer(values.astype(kind))])
 
 
+def bit_shifts(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each text's marks, one bit a token, and how far its bits lie behind its tokens."""
+    first = np.append(0, np.cumsum(-(-np.diff(bounds) // 8)))
+    return first, 8 * first[:-1] - bounds[:-1]
+
+
+def marked(places: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each text's tokens as bits, lowest first, with those at ``places`` set; ``counts`` says how many each text has."""
+    first, shifts = bit_shifts(bounds)
+    bits = np.zeros(8 * first[-1], bool)
+    bits[places + np.repeat(shifts, counts)] = True
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
+        None, pa.py_buffer(first.astype(np.int32)), pa.py_buffer(np.packbits(bits, bitorder="little"))])
+
+
+def marks(column: pa.Array, counts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The places that ``marked`` set; ``bounds`` holds each text's first token and the end."""
+    _, shifts = bit_shifts(bounds)
+    found = np.flatnonzero(np.unpackbits(np.frombuffer(b"".join(column.to_pylist()), np.uint8), bitorder="little"))
+    return found - np.repeat(shifts, counts)
+
+
 def unpacked(column: pa.Array, counts: np.ndarray) -> np.ndarray:
     """The values of all texts in a column written by ``packed``; ``counts`` says how many each has."""
     data = b"".join(column.to_pylist())
@@ -140,16 +162,16 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str,
     """The tokens of each text by two tokenizers and the groups in which they align.
 
     ``byte_level`` is a byte-level tokenizer file (side a), ``pieces`` a sentencepiece model that
-    starts each text with a space (side b); side a gets the same space. ``a_sizes`` and ``b_sizes``
-    say how many tokens of each side a group has. Ids and sizes are packed; ``unpacked`` reads
-    them. Strings of special tokens are ordinary text. All are empty for null and empty texts and those that one tokenizer alters, so
+    starts each text with a space (side b); side a gets the same space. ``a_last`` and ``b_last``
+    mark the last token of each group with one bit a token, so that rows stay small for those who
+    read many at once. ``unpacked`` reads ids and ``marks`` these bits. Strings of special tokens are ordinary text. All are empty for null and empty texts and those that one tokenizer alters, so
     that its tokens don't spell them. Rows stand alone: null and repeated ids and repeated rows
     are rows like others. Long texts are aligned whole; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         side_a, side_b = encoders(byte_level, pieces)
         schema = pa.schema([("doc_id", pa.int64()), *((c, pa.int32()) for c in ("n_a", "n_b", "n_groups")),
-                            *((c, pa.binary()) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))])
+                            *((c, pa.binary()) for c in ("a_ids", "b_ids", "a_last", "b_last"))])
         for batch in batches:
             for row, stop, data, offsets in text_runs(batch.column(1)):
                 found = [[np.zeros(0, np.int64)] for _ in range(4)]
@@ -173,11 +195,10 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str,
                 a_bounds, b_bounds = np.cumsum(counts, axis=1)
                 a_cuts, b_cuts = shared_cuts(a_ends, b_ends, a_bounds)
                 cuts = np.searchsorted(a_cuts, a_bounds)
-                sizes = [np.diff(x, prepend=-1) for x in (a_cuts, b_cuts)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[row:stop], *(pa.array(np.diff(x), pa.int32()) for x in (a_bounds, b_bounds, cuts)),
                      packed(a, a_bounds, len(side_a.vocabulary.sizes)), packed(b, b_bounds, len(side_b.vocabulary.sizes)),
-                     *(packed(x, cuts, 1 << 32) for x in sizes)], schema=schema)
+                     marked(a_cuts, np.diff(cuts), a_bounds), marked(b_cuts, np.diff(cuts), b_bounds)], schema=schema)
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, SCHEMA)
 
@@ -196,10 +217,9 @@ class Aligned:
     def __init__(self, batch: pa.RecordBatch):
         n_a, n_b, n_groups = (batch.column(c).to_numpy() for c in ("n_a", "n_b", "n_groups"))
         self.a, self.b = unpacked(batch.column("a_ids"), n_a), unpacked(batch.column("b_ids"), n_b)
-        a_sizes, b_sizes = (unpacked(batch.column(c), n_groups) for c in ("a_sizes", "b_sizes"))
         self.a_bounds, self.b_bounds, self.cuts = (np.append(0, np.cumsum(n, dtype=np.int64)) for n in (n_a, n_b, n_groups))
-        # The last group of a text ends with its last token, so the ends of all texts are one sum.
-        self.a_ends, self.b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+        self.a_ends = marks(batch.column("a_last"), n_groups, self.a_bounds) + 1
+        self.b_ends = marks(batch.column("b_last"), n_groups, self.b_bounds) + 1
         self.links = (self.a[self.a_ends - 1] << 32) | self.b[self.b_ends - 1]
 
 

@@ -83,3 +83,10 @@ def test_long_texts_and_empty_tables(spark):
     assert row.n_groups == 250_001
     nothing = materialize(align_tokens(docs.limit(0), BYTE_LEVEL, PIECES), new_work_dir(spark, "aligned"))
     assert describe_alignment(nothing).count() == 0
+
+
+def test_aligned_texts_take_little_more_room_than_their_ids(spark):
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(made_up_texts()) if len(t or "") > 100], "doc_id long, text string")
+    for row in align_tokens(docs, BYTE_LEVEL, PIECES).collect():
+        tokens = row.n_a + row.n_b
+        assert sum(len(x) for x in row if isinstance(x, (bytes, bytearray))) <= 2 * tokens + tokens // 8 + 2
