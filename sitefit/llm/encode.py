@@ -39,6 +39,14 @@ def _splits_by_kind(config: dict) -> bool:
     return '"ByteLevel"' in found and '"add_prefix_space": true' not in found
 
 
+def _ignores_case(config: dict) -> bool:
+    """Whether texts are lower-cased first, with nothing before it that looks at letters' case."""
+    found = config.get("normalizer") or {}
+    steps = found.get("normalizers", [found])
+    return any(s.get("type") == "Lowercase" for s in steps) and all(
+        s["type"] in ("NFC", "Lowercase") or s.get("pattern") == {"Regex": r"\s+"} for s in steps)
+
+
 class WordIds(dict):
     """Ids of each distinct piece as bytes, encoded when it is first asked for."""
 
@@ -69,19 +77,25 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = special_as_text
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = [] if special_as_text else [token.content.lower() for token in added]
-        self.by_word = _splits_by_kind(json.loads(self.tokenizer.to_str()))
+        config = json.loads(self.tokenizer.to_str())
+        self.by_word, self.ignores_case = _splits_by_kind(config), _ignores_case(config)
         self.known = WordIds(self._ids)
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def _has_special(self, text: str) -> bool:
-        return bool(self.special) and any(token in text.lower() for token in self.special)
+        if not self.special:
+            return False
+        lowered = text.lower()
+        return any(token in lowered for token in self.special)
 
     def encode(self, text: str) -> bytes:
         """The ids of one text."""
         if not self.by_word or DOTTED_I in text or not is_normalized("NFC", text) or self._has_special(text):
             return self._ids(text)
+        if self.ignores_case and text.isascii():
+            text = text.lower()  # a word is then encoded once for all its spellings
         pieces = (m[0] for m in PIECE.finditer(text)) if len(text) > LONG else PIECE.findall(text)
         return b"".join(map(self.known.__getitem__, pieces))
 

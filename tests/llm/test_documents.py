@@ -77,6 +77,14 @@ def test_word_by_word_encoding_equals_whole_texts(name, special_as_text):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want.ids, repr(text)
 
 
+def test_spellings_of_a_word_are_encoded_once_where_case_does_not_count():
+    for name, entries in (("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 3)):
+        encoder = TextEncoder(vocabulary(name))
+        for text in ("Harbour", "harbour", "HARBOUR"):
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) == entries
+
+
 def test_packing_places_every_piece_once_without_gaps(docs, nothing):
     tokenizer = vocabulary("byte_bpe_50k.json")
     rows = packing.pack_documents(docs, tokenizer, size=256).collect()
