@@ -237,8 +237,9 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
 def spelled_groups(found: Aligned) -> list[bytes]:
     """Each text's groups as ``a1,a2|b1;a3|b2,b3``: ids of both sides, group by group."""
-    place_a = np.arange(len(found.a)) + np.append(0, found.b_ends)[np.searchsorted(found.a_ends, np.arange(len(found.a)), "right")]
-    place_b = np.arange(len(found.b)) + found.a_ends[np.searchsorted(found.b_ends, np.arange(len(found.b)), "right")]
+    sizes_a, sizes_b = (np.diff(ends, prepend=0) for ends in (found.a_ends, found.b_ends))
+    place_a = np.arange(len(found.a)) + np.repeat(found.b_ends - sizes_b, sizes_a)
+    place_b = np.arange(len(found.b)) + np.repeat(found.a_ends, sizes_b)
     items = np.empty(len(found.a) + len(found.b), np.int64)
     items[place_a], items[place_b] = found.a * 3, found.b * 3
     items[place_a[found.a_ends - 1]] += 1
